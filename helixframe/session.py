@@ -73,3 +73,30 @@ def job_dir(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of ``job`` under the shared folder."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/helixframe/{job}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers.
+
+    Operators that run Python code on executors (``mapInPandas``,
+    ``applyInPandas``) call this first.  The package is zipped once per
+    application and added with ``addPyFile``, which copies it to every
+    executor.
+    """
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="helixframe-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "helixframe"), "zip",
+                                  root_dir=os.path.dirname(package_dir),
+                                  base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
