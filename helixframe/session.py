@@ -100,3 +100,16 @@ def ship_package(spark: SparkSession) -> None:
                                   base_dir=os.path.basename(package_dir))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def checkpointed(df):
+    """Eagerly checkpoint ``df`` to the session's shared checkpoint folder.
+
+    Used where a long plan feeds several branches: the branches then read
+    the written result instead of recomputing its lineage, and a lost
+    executor does not force the whole lineage to rerun.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
