@@ -402,3 +402,27 @@ def log_norm_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size-factor log2 normalisation of kept cells' entries."""
     return norm.log_norm_counts(kept_entries(spark, data_dir)).select(
         "cell_id", "gene_id", "logcounts")
+
+
+EXPORT_PANEL_REFERENCE_SQL = with_ctes(*SINGLE_CELL_BASE, ANNOTATION, final="""
+SELECT e.cell_id AS barcode, e.gene_id, g.gene_name, e.umi_count::BIGINT AS count, a.celltype AS annotation
+FROM entries e JOIN kept_cells k USING (cell_id) JOIN annotated_cells a USING (cell_id)
+LEFT JOIN gene_lookup g USING (gene_id)
+WHERE a.celltype IS NOT NULL AND trunc(e.umi_count) <> 0""")
+
+
+def export_panel_reference(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           max_bytes: int | None = None) -> DataFrame:
+    """Typed reference bundle for a spatial gene panel; returns the exported entries.
+
+    Cells are kept cells with a current cell type.  Writes matrix,
+    features, barcodes and cell-type files, gzip-compressed and sorted, and
+    fails when the bundle would exceed ``max_bytes`` (2 GiB by default).
+    """
+    from helixframe.operators import export
+    cells = kept_annotated_cells(spark, data_dir).filter(F.col("celltype").isNotNull())
+    names = gn.map_gene_ids(read_table(spark, data_dir, "umi_counts"), read_table(spark, data_dir, "gene_models"))
+    panel = export.panel_entries(count_entries(spark, data_dir), cells, names)
+    out = out_dir or job_dir(spark, "export_panel_reference")
+    export.export_panel_reference(panel, out, max_bytes or export.MAX_BUNDLE_BYTES)
+    return panel
