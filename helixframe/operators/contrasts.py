@@ -40,20 +40,36 @@ def label_contrast_cells(cells: DataFrame, contrasts: DataFrame, column: str = "
     empty = contrasts.filter((F.size("reference") == 0) | (F.size("test") == 0)).limit(1).collect()
     if empty:
         raise ValueError(f"contrast {empty[0]['contrast_id']} has an empty side")
+    return (cells.select("cell_id", column).join(group_members(contrasts, column), column)
+            .select("contrast_id", "cell_id", "side"))
+
+
+def group_members(contrasts: DataFrame, column: str = "celltype") -> DataFrame:
+    """(contrast_id, group value, side): contrast membership at the level of groups."""
     sides = contrasts.select("contrast_id", F.inline(F.array(
         F.struct(F.lit("reference").alias("side"), F.col("reference").alias("groups")),
         F.struct(F.lit("test").alias("side"), F.col("test").alias("groups")))))
-    members = sides.select("contrast_id", "side", F.explode("groups").alias(column))
-    return (cells.select("cell_id", column).join(members, column)
-            .select("contrast_id", "cell_id", "side"))
+    return sides.select("contrast_id", "side", F.explode("groups").alias(column))
 
 
-def filter_expressed(entries: DataFrame, members: DataFrame, min_freq: float = 0.1) -> DataFrame:
-    """Genes detected in more than ``min_freq`` of a contrast's member cells."""
-    m = members.groupBy("contrast_id").agg(F.count("*").alias("m"))
-    detected = (entries.filter(F.col("umi_count") > 0).select("cell_id", "gene_id")
-                .join(members.select("contrast_id", "cell_id"), "cell_id")
-                .groupBy("contrast_id", "gene_id").agg(F.count("*").alias("detected")))
+def filter_expressed(entries: DataFrame, cells: DataFrame, groups: DataFrame, min_freq: float = 0.1,
+                     column: str = "celltype") -> DataFrame:
+    """Genes detected in more than ``min_freq`` of a contrast's member cells.
+
+    Membership is decided by the cell's group, so detection is counted once
+    per (group, gene) and then summed over each contrast's groups: the
+    entries are aggregated before meeting the contrasts instead of being
+    repeated once per contrast.  ``cells``: (cell_id, group); ``groups``:
+    :func:`group_members`.
+    """
+    typed = cells.select("cell_id", column).filter(F.col(column).isNotNull())
+    sizes = typed.groupBy(column).agg(F.count("*").alias("n"))
+    m = groups.join(sizes, column).groupBy("contrast_id").agg(F.sum("n").alias("m"))
+    per_group = (entries.filter(F.col("umi_count") > 0).select("cell_id", "gene_id")
+                 .join(typed, "cell_id")
+                 .groupBy(column, "gene_id").agg(F.count("*").alias("d")))
+    detected = (per_group.join(groups.select("contrast_id", column), column)
+                .groupBy("contrast_id", "gene_id").agg(F.sum("d").alias("detected")))
     return (detected.join(m, "contrast_id")
             .withColumn("share", F.col("detected") / F.col("m"))
             .filter(F.col("share") > F.lit(min_freq))
@@ -83,14 +99,21 @@ def detection_rate(entries: DataFrame, members: DataFrame, kept_genes: DataFrame
                     F.when(ok, (F.col("n_detected") - F.col("mu")) / F.col("sd")).alias("ngeneson")))
 
 
-def group_means(values: DataFrame, members: DataFrame, kept_genes: DataFrame,
-                value: str = "logcounts") -> DataFrame:
-    """Mean value per contrast, kept gene and side, absent entries counting as zero."""
-    sizes = members.groupBy("contrast_id", "side").agg(F.count("*").alias("n"))
-    sums = (values.select("cell_id", "gene_id", value)
-            .join(members, "cell_id")
+def group_means(values: DataFrame, cells: DataFrame, groups: DataFrame, kept_genes: DataFrame,
+                value: str = "logcounts", column: str = "celltype") -> DataFrame:
+    """Mean value per contrast, kept gene and side, absent entries counting as zero.
+
+    Values are summed once per (group, gene) and then combined per contrast
+    side, as in :func:`filter_expressed`.
+    """
+    typed = cells.select("cell_id", column).filter(F.col(column).isNotNull())
+    group_sizes = typed.groupBy(column).agg(F.count("*").alias("n"))
+    sizes = groups.join(group_sizes, column).groupBy("contrast_id", "side").agg(F.sum("n").alias("n"))
+    per_group = (values.select("cell_id", "gene_id", value).join(typed, "cell_id")
+                 .groupBy(column, "gene_id").agg(F.sum(value).alias("s")))
+    sums = (per_group.join(groups, column)
             .join(kept_genes.select("contrast_id", "gene_id"), ["contrast_id", "gene_id"], "left_semi")
-            .groupBy("contrast_id", "gene_id", "side").agg(F.sum(value).alias("s")))
+            .groupBy("contrast_id", "gene_id", "side").agg(F.sum("s").alias("s")))
     grid = kept_genes.select("contrast_id", "gene_id").join(sizes, "contrast_id")
     means = (grid.join(sums, ["contrast_id", "gene_id", "side"], "left")
              .withColumn("mean", F.coalesce("s", F.lit(0.0)) / F.col("n")))

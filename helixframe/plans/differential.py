@@ -8,6 +8,7 @@ from helixframe.operators import contrasts as ct
 from helixframe.operators import normalize as norm
 from helixframe.plans import single_cell as sc
 from helixframe.plans.sql_fragments import ANNOTATION, SINGLE_CELL_BASE, with_ctes
+from helixframe.session import checkpointed
 
 DE_BASE = (*SINGLE_CELL_BASE, ANNOTATION,
            """kept_annot AS (SELECT a.cell_id, a.celltype FROM annotated_cells a
@@ -32,11 +33,11 @@ DE_BASE = (*SINGLE_CELL_BASE, ANNOTATION,
 
 
 def contrast_inputs(spark: SparkSession, data_dir: str):
-    """(kept annotated cells, group-against-rest members, kept entries)."""
-    cells = sc.kept_annotated_cells(spark, data_dir)
-    contrasts = ct.make_contrasts(cells)
-    members = ct.label_contrast_cells(cells, contrasts.filter("mode = 'group_vs_rest'"))
-    return cells, members, sc.kept_entries(spark, data_dir)
+    """(kept annotated cells, group-against-rest members, kept entries, group membership)."""
+    cells = checkpointed(sc.kept_annotated_cells(spark, data_dir).select("cell_id", "celltype"))
+    contrasts = ct.make_contrasts(cells).filter("mode = 'group_vs_rest'")
+    members = ct.label_contrast_cells(cells, contrasts)
+    return cells, members, sc.kept_entries(spark, data_dir), ct.group_members(contrasts)
 
 
 MAKE_CONTRASTS_SQL = with_ctes(*DE_BASE[:len(DE_BASE) - 3], final="SELECT mode, contrast_id, reference, test FROM contrasts")
@@ -61,8 +62,8 @@ SELECT contrast_id, gene_id, detected::BIGINT AS detected, share FROM expressed"
 
 def filter_expressed_genes(spark: SparkSession, data_dir: str, min_freq: float = 0.1) -> DataFrame:
     """Genes detected in more than ``min_freq`` of each contrast's cells."""
-    _, members, entries = contrast_inputs(spark, data_dir)
-    return ct.filter_expressed(entries, members, min_freq)
+    cells, _, entries, groups = contrast_inputs(spark, data_dir)
+    return ct.filter_expressed(entries, cells, groups, min_freq)
 
 
 DETECTION_RATE_SQL = with_ctes(*DE_BASE, """nd AS (
@@ -81,8 +82,8 @@ FROM nd""")
 
 def detection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardised detected-gene count per contrast and member cell."""
-    _, members, entries = contrast_inputs(spark, data_dir)
-    return ct.detection_rate(entries, members, ct.filter_expressed(entries, members))
+    cells, members, entries, groups = contrast_inputs(spark, data_dir)
+    return ct.detection_rate(entries, members, ct.filter_expressed(entries, cells, groups))
 
 
 GROUP_MEAN_EXPRESSION_SQL = with_ctes(
@@ -107,7 +108,7 @@ FROM expressed x)""")
 
 def group_mean_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean log-normalised expression per contrast, expressed gene and side."""
-    _, members, entries = contrast_inputs(spark, data_dir)
+    cells, _, entries, groups = contrast_inputs(spark, data_dir)
     values = norm.log_norm_counts(entries)
-    return ct.group_means(values, members, ct.filter_expressed(entries, members)).select(
+    return ct.group_means(values, cells, groups, ct.filter_expressed(entries, cells, groups)).select(
         "contrast_id", "gene_id", "reference_mean", "test_mean", "test_higher")

@@ -37,6 +37,14 @@ def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-row tables next to the scale folders")
+    return path
+
+
 @pytest.fixture()
 def out_dir():
     return tempfile.mkdtemp(prefix="helixframe-out-")

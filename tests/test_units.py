@@ -102,10 +102,12 @@ def test_contrasts_need_two_groups(spark):
 
 
 def test_expressed_gene_boundary(spark):
-    members = spark.createDataFrame([("k", str(i), "test") for i in range(10)], "contrast_id string, cell_id string, side string")
-    e = spark.createDataFrame([("0", "once", 1), ("0", "twice", 1), ("1", "twice", 2)],
+    cells = spark.createDataFrame([(str(i), "A" if i < 5 else "B") for i in range(10)], "cell_id string, celltype string")
+    groups = spark.createDataFrame([("k", "reference", "A"), ("k", "test", "B")],
+                                   "contrast_id string, side string, celltype string")
+    e = spark.createDataFrame([("0", "once", 1), ("0", "twice", 1), ("7", "twice", 2)],
                               "cell_id string, gene_id string, umi_count long")
-    got = [r["gene_id"] for r in contrasts.filter_expressed(e, members).collect()]
+    got = [r["gene_id"] for r in contrasts.filter_expressed(e, cells, groups).collect()]
     assert got == ["twice"]
 
 
