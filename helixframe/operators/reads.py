@@ -305,3 +305,50 @@ def molecules_per_barcode(split: DataFrame, lg_nom_entries: int = 16) -> DataFra
                  F.theta_sketch_estimate(F.theta_sketch_agg("umi", lg_nom_entries)).alias("est"))
             .select("sample", "raw_barcode", F.col("reads").cast("long"),
                     F.col("est").cast("long").alias("est_molecules")))
+
+
+# --- adapter trimming -------------------------------------------------------
+
+# Start of the Illumina TruSeq adapter, read into when a fragment is shorter
+# than the read.
+ADAPTER = "AGATCGGAAGAGC"
+MIN_ADAPTER_OVERLAP = 3
+
+
+def adapter_start(seq: F.Column, adapter: str = ADAPTER, min_overlap: int = MIN_ADAPTER_OVERLAP) -> F.Column:
+    """0-based position where adapter sequence begins in ``seq`` (its length if none).
+
+    A full copy anywhere in the read wins; otherwise the longest adapter
+    prefix of at least ``min_overlap`` bases that ends the read.
+    """
+    length = F.length(seq)
+    full = F.instr(seq, adapter)
+    pos = F.when(full > 0, full - 1)
+    for n in range(len(adapter) - 1, min_overlap - 1, -1):
+        pos = pos.when(seq.endswith(adapter[:n]), length - n)
+    return pos.otherwise(length)
+
+
+def trim_pairs(records: DataFrame, adapter: str = ADAPTER, min_overlap: int = MIN_ADAPTER_OVERLAP,
+               poly_g: int = POLY_G_MIN) -> DataFrame:
+    """Adapter read-through, then trailing poly-G, removed from both mates of every pair.
+
+    Returns the records with trimmed ``r1``/``r2`` structs and the bases
+    removed by each step.
+    """
+    out = records
+    for mate in ("r1", "r2"):
+        seq, qual = F.col(f"{mate}.seq"), F.col(f"{mate}.qual")
+        keep = adapter_start(seq, adapter, min_overlap)
+        a_seq, a_qual = seq.substr(F.lit(1), keep), qual.substr(F.lit(1), keep)
+        out = out.withColumn(f"{mate}_adapter", F.length(seq) - keep).withColumn(
+            mate, F.struct(F.col(f"{mate}.header").alias("header"), a_seq.alias("seq"), a_qual.alias("qual")))
+        g_seq, g_qual, removed = trim_poly_g(F.col(f"{mate}.seq"), F.col(f"{mate}.qual"), poly_g)
+        out = out.withColumn(f"{mate}_poly_g", removed).withColumn(
+            mate, F.struct(F.col(f"{mate}.header").alias("header"), g_seq.alias("seq"), g_qual.alias("qual")))
+    return out
+
+
+def fastq_lines(mate: str) -> F.Column:
+    """The four FASTQ lines of one mate as a single text value."""
+    return F.concat_ws("\n", F.col(f"{mate}.header"), F.col(f"{mate}.seq"), F.lit("+"), F.col(f"{mate}.qual"))

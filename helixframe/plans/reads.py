@@ -220,3 +220,33 @@ def call_cells(spark: SparkSession, data_dir: str, expected: int = 3000,
     umi = read_table(spark, data_dir, "umi_counts").dropDuplicates(
         ["sample", "barcode", "gene_id", "umi_count"])
     return call(umi, expected, quantile, fraction)
+
+
+def trim_reads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole read-trimming job: adapters, poly-G tails, pair filters, trimmed FASTQ per sample.
+
+    Pairs are range-partitioned by (sample, run file, record) and sorted
+    once; both mates are written from the same task into
+    ``fastq/sample=<s>/mate=<1|2>`` as gzip text, so the R1 and R2 parts of
+    a task hold the same pairs in the same order.  Returns, per sample, the
+    pairs read and kept, bases removed by each trimming step and pairs
+    dropped per filter reason.
+    """
+    out = out_dir or job_dir(spark, "trim_reads")
+    trimmed = rd.trim_pairs(records(spark, data_dir))
+    reason = rd.read_filter_reason(F.col("r1.seq"), F.col("r1.qual"), F.col("r2.seq"), F.col("r2.qual"))
+    decided = trimmed.withColumn("reason", reason)
+    kept = decided.filter(F.col("reason").isNull())
+    lines = kept.select("sample", "run_file", "record", F.inline(F.array(
+        F.struct(F.lit(1).alias("mate"), rd.fastq_lines("r1").alias("value")),
+        F.struct(F.lit(2).alias("mate"), rd.fastq_lines("r2").alias("value")))))
+    (lines.repartitionByRange("sample", "run_file", "record")
+     .sortWithinPartitions("sample", "mate", "run_file", "record")
+     .select("sample", "mate", "value")
+     .write.mode("overwrite").partitionBy("sample", "mate").option("compression", "gzip").text(f"{out}/fastq"))
+    return (decided.groupBy("sample")
+            .agg(F.count("*").alias("pairs"), F.count_if(F.col("reason").isNull()).alias("kept"),
+                 F.sum(F.col("r1_adapter") + F.col("r2_adapter")).alias("adapter_bases"),
+                 F.sum(F.col("r1_poly_g") + F.col("r2_poly_g")).alias("poly_g_bases"),
+                 *[F.count_if(F.col("reason") == r).alias(r)
+                   for r in ("too_short", "too_many_n", "low_quality", "low_complexity")]))

@@ -200,3 +200,16 @@ def test_knee_example():
     ratios = [0.5, 0.2, 0.1, 0.05, 0.05, 0.04, 0.03, 0.02, 0.01]
     assert knee(ratios) is not None
     assert knee([0.1] * 10) is None
+
+
+def test_adapter_trimming(spark):
+    adapter = reads.ADAPTER
+    rows = [Row(run_file="f", record=0, r1=Row(header="@a", seq="ACGTTGCA" + adapter + "TTTT", qual="F" * 25),
+                r2=Row(header="@a", seq="TTGCAACG" + adapter[:5], qual="F" * 13)),
+            Row(run_file="f", record=1, r1=Row(header="@b", seq="ACGTTGCAAC", qual="F" * 10),
+                r2=Row(header="@b", seq="ACGTTGCAAG", qual="F" * 10))]
+    got = {r["record"]: r for r in reads.trim_pairs(spark.createDataFrame(rows)).collect()}
+    assert got[0]["r1"]["seq"] == "ACGTTGCA" and got[0]["r1_adapter"] == 17
+    assert got[0]["r2"]["seq"] == "TTGCAACG" and got[0]["r2_adapter"] == 5
+    assert got[1]["r1"]["seq"] == "ACGTTGCAAC" and got[1]["r1_adapter"] == 0
+    assert got[1]["r2"]["qual"] == "F" * 10
