@@ -129,3 +129,29 @@ def test_molecule_estimate_bound(spark):
     got = {r["raw_barcode"]: r["est_molecules"] for r in reads.molecules_per_barcode(df).collect()}
     assert abs(got["AAAACCCCGGGGTTTT"] - 5000) <= max(2, 0.03 * 5000)
     assert got["CCCCAAAAGGGGTTTT"] == 7
+
+
+def test_marker_mixture_recovers_planted_types(spark):
+    from helixframe.operators import mixture
+    rng = np.random.default_rng(4)
+    genes = ["m1", "m2", "m3", "m4"]
+    matrix = spark.createDataFrame(
+        [(g, t, o, (t == "A" and g in ("m1", "m2")) or (t == "B" and g in ("m3", "m4")))
+         for g in genes for t, o in (("A", 1), ("B", 2), ("Unassigned", 3))],
+        "gene_name string, cell_type string, type_order int, is_marker boolean")
+    rows, truth = [], {}
+    for i in range(80):
+        kind = "A" if i < 40 else "B"
+        truth[f"c{i}"] = kind
+        for g in genes:
+            raised = (kind == "A" and g in ("m1", "m2")) or (kind == "B" and g in ("m3", "m4"))
+            y = rng.poisson(20.0 if raised else 1.0)
+            if y:
+                rows.append((f"c{i}", g, float(y)))
+    counts = spark.createDataFrame(rows, "cell_id string, gene_name string, y double")
+    totals = counts.groupBy("cell_id").agg(F.sum("y").alias("t"))
+    mean = totals.agg(F.avg("t")).first()[0]
+    factors = totals.select("cell_id", (F.col("t") / mean).alias("size_factor"))
+    probs = mixture.marker_posteriors(counts, factors, matrix, iterations=8)
+    labels = {r["cell_id"]: r["label"] for r in mixture.threshold_labels(probs).collect()}
+    assert sum(labels[c] == truth[c] for c in truth) >= 76
