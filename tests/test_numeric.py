@@ -155,3 +155,13 @@ def test_marker_mixture_recovers_planted_types(spark):
     probs = mixture.marker_posteriors(counts, factors, matrix, iterations=8)
     labels = {r["cell_id"]: r["label"] for r in mixture.threshold_labels(probs).collect()}
     assert sum(labels[c] == truth[c] for c in truth) >= 76
+
+
+def test_structural_calls_find_the_planted_deletion(spark, sf001):
+    from helixframe.plans import alignments
+    calls = alignments.call_structural_variants(spark, sf001).collect()
+    deletions = [r for r in calls if r["sv_type"] == "deletion"]
+    assert len(deletions) == 1
+    d = deletions[0]
+    assert d["contig"] == "chr2" and d["sample"].endswith("-T")
+    assert 1500 <= d["end"] - d["start"] <= 2600
