@@ -65,7 +65,6 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         return path
     os.makedirs(fallback, exist_ok=True)
     spark.sparkContext.setCheckpointDir(fallback)
-    spark.conf.set("spark.checkpoint.dir", fallback)
     return fallback
 
 
