@@ -165,3 +165,15 @@ def test_structural_calls_find_the_planted_deletion(spark, sf001):
     d = deletions[0]
     assert d["contig"] == "chr2" and d["sample"].endswith("-T")
     assert 1500 <= d["end"] - d["start"] <= 2600
+
+
+def test_layout_keeps_planted_groups_apart(spark):
+    from helixframe.operators.layout import layout_2d
+    x, ids, pts = _points(spark, n=60, dims=4, seed=8)
+    edges = em.knn_graph(pts, 8)
+    start = pts.select("cell_id", F.col("v")[0].alias("x"), F.col("v")[1].alias("y"))
+    got = {r["cell_id"]: (r["x"], r["y"]) for r in layout_2d(edges, start, epochs=10).collect()}
+    a = np.array([got[i] for i in ids[:30]])
+    b = np.array([got[i] for i in ids[30:]])
+    gap = np.linalg.norm(a.mean(0) - b.mean(0))
+    assert gap > 2 * max(a.std(0).max(), b.std(0).max())
