@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helixframe.llm.decontamination import mark_contamination
+from helixframe.llm.knn_join import nearest_by_inner_product
+from helixframe.llm.language_id import fit_languages, predict_languages
 from helixframe.llm.line_dedup import drop_repeated_lines
 from helixframe.llm.near_duplicates import near_duplicates
 from helixframe.llm.piece_encoding import piece_digests, read_model
 from helixframe.llm.quality import fit_quality, score_quality
+from helixframe.llm.suffix_tree import fit_suffix_tree, score_texts
 from helixframe.llm.token_files import read_token_files, read_tokenizer, write_token_files
+from helixframe.llm.web_archive import convert_arc, mark_revisits, pages_as_arc, read_warc, write_warc
 from helixframe.session import job_dir
 from helixframe.sources.tables import read_table
 
@@ -72,3 +76,41 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document less the lines that earlier documents hold already, up to two edits."""
     return drop_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best inner products of every fiftieth embedding with all others, in steps of 1/256."""
+    finite = "embedding is not null and forall(embedding, x -> x is not null and abs(double(x)) < double('infinity'))"
+    vectors = read_table(spark, data_dir, "embeddings").where(finite).select(
+        F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    return nearest_by_inner_product(vectors, vectors.where("id % 50 = 0"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learnt from three quarters of them."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_languages(docs.where(fold(4) != 2))
+    return predict_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", F.coalesce(fold(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def pages_through_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record as read back from WARC files that were converted from ARC files."""
+    path = job_dir(spark, "warc")
+    page_id = F.regexp_extract("archive", r"page-(-?\d+)", 1).try_cast("long")
+    records = convert_arc(pages_as_arc(read_table(spark, data_dir, "pages"))).withColumn("page_id", page_id)
+    write_warc(mark_revisits(records, "page_id"), path)
+    found = read_warc(spark, path).withColumn("page_id", page_id)
+    target = found.where("record_type = 'revisit'").select("refers_to").distinct().join(
+        found.select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("response_page")), "refers_to").distinct()
+    return found.join(target, "refers_to", "left").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", F.col("response_page").alias("refers_to"))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document, learnt from six sevenths of them, with that of single words to compare."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(fold(7) == 2, F.lit(False))
+    tree = fit_suffix_tree(docs.where(~held_out))
+    return score_texts(docs, tree).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(tree.n_tokens).alias("train_tokens"), "base_score", "score")
