@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from helixframe.llm.joins import join_small
 from helixframe.session import checkpointed
 
 MAX_EDITS = 2
 MIN_CHARS = 20
-#: Hashes of lines to be compared that are sent to every task, at most; beyond, the lines are shuffled to them.
-BROADCAST_LINES = 500_000
+#: Frequent letters, whose counts rule most pairs out that share a segment by being variants of one line.
+COUNTED = "etaoinsr"
 
 
 def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
@@ -45,22 +46,45 @@ def segment_keys(line: Column, max_edits: int) -> list[tuple[bool, Column]]:
     return keys
 
 
-def similar_lines(lines: DataFrame, firsts: DataFrame, max_edits: int) -> DataFrame:
+def letter_counts(line: Column) -> Column:
+    """Counts of eight letters, each modulo 256, in the eight bytes of a long."""
+    counts = [(F.length(line) - F.length(F.replace(line, F.lit(c)))).cast("long") for c in COUNTED]
+    packed = F.lit(0).cast("long")
+    for k, count in enumerate(counts):
+        packed = packed.bitwiseOR(F.shiftleft(count.bitwiseAND(F.lit(255)), 8 * k))
+    return packed
+
+
+def count_difference(a: Column, b: Column) -> Column:
+    """Sum of the differences of two lines' letter counts; an edit adds two at most."""
+    total = F.lit(0)
+    for k in range(len(COUNTED)):
+        apart = F.abs(F.shiftrightunsigned(a, 8 * k).bitwiseAND(F.lit(255)) - F.shiftrightunsigned(b, 8 * k).bitwiseAND(F.lit(255)))
+        total = total + F.least(apart, 256 - apart)
+    return total
+
+
+def similar_lines(lines: DataFrame, firsts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """Pairs of distinct lines at most ``max_edits`` edits apart, as ``hash`` and the ``earlier`` line's first place.
 
-    ``lines`` holds ``line`` and its ``hash``; ``firsts`` the ``hash``, the
-    first place and the ``keys`` of each distinct line.
+    ``lines`` holds ``line`` and its ``hash``; ``firsts`` the ``hash`` and first
+    place of each distinct line.
     """
-    own = [k for k, (is_own, _) in enumerate(segment_keys(F.lit(""), max_edits)) if is_own]
-    keyed = firsts.where("keys is not null")
-    held = keyed.select("hash", F.explode("keys").alias("key"))
-    cut = keyed.select(F.col("hash").alias("other"), F.explode(F.array(*[F.col("keys")[k] for k in own])).alias("key"))
-    pairs = checkpointed(held.join(cut, "key").where("hash != other")
-                         .select(F.least("hash", "other").alias("a"), F.greatest("hash", "other").alias("b")).distinct())
-    wanted = pairs.select(F.col("a").alias("hash")).union(pairs.select("b")).distinct()
-    wanted = F.broadcast(wanted) if pairs.count() <= BROADCAST_LINES // 2 else wanted
-    texts = checkpointed(lines.select("hash", "line").join(wanted, "hash", "left_semi").dropDuplicates(["hash"]))
-    places = firsts.select("hash", "first")
+    found = segment_keys(F.col("line"), max_edits)
+    keyed = (lines.where(F.length("line") >= max(min_chars, 2 * (max_edits + 1)))
+             .select("hash", F.array(*[k for _, k in found], letter_counts(F.col("line"))).alias("keys"))
+             .groupBy("hash").agg(F.first("keys").alias("keys"))
+             .withColumn("letters", F.col("keys")[len(found)]))
+    held = keyed.select("hash", "letters", F.explode(F.slice("keys", 1, len(found))).alias("key"))
+    own = F.array(*[F.col("keys")[k] for k, (is_own, _) in enumerate(found) if is_own])
+    cut = keyed.select(F.col("hash").alias("other"), F.col("letters").alias("other_letters"), F.explode(own).alias("key"))
+    alike = (held["key"] == cut["key"]) & (held["hash"] != cut["other"]) & (
+        count_difference(held["letters"], cut["other_letters"]) <= 2 * max_edits)
+    pairs = checkpointed(held.join(cut, alike).select(
+        F.least("hash", "other").alias("a"), F.greatest("hash", "other").alias("b")).distinct())
+    wanted = checkpointed(pairs.select(F.col("a").alias("hash")).union(pairs.select("b")).distinct())
+    texts = checkpointed(join_small(lines.select("hash", "line"), wanted, "hash", "left_semi").dropDuplicates(["hash"]))
+    places = join_small(firsts.select("hash", "first"), wanted, "hash", "left_semi")
     near = (pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
             .where(F.levenshtein("line_a", "line_b", max_edits) >= 0).select("a", "b")
             .join(places.toDF("a", "first_a"), "a").join(places.toDF("b", "first_b"), "b"))
@@ -90,11 +114,9 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars:
     lines = (docs.where("doc_id is not null and text is not null")
              .select("doc_id", F.length("text").alias("chars"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
              .where("trim(line) != ''").withColumn("hash", F.xxhash64("line")))
-    keys = F.when(F.length("line") >= max(min_chars, 2 * (max_edits + 1)),
-                  F.array(*[k for _, k in segment_keys(F.col("line"), max_edits)]))
-    firsts = checkpointed(lines.select("hash", "doc_id", "place", keys.alias("keys")).groupBy("hash").agg(
-        F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"), F.first("keys").alias("keys")))
-    near = similar_lines(lines, firsts, max_edits).groupBy("hash").agg(F.min("earlier").alias("earlier"))
+    firsts = checkpointed(lines.select("hash", "doc_id", "place").groupBy("hash").agg(
+        F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")))
+    near = similar_lines(lines, firsts, max_edits, min_chars).groupBy("hash").agg(F.min("earlier").alias("earlier"))
     repeated = firsts.select("hash", "first", "n").join(near, "hash", "left").where("n > 1 or earlier is not null")
     drops = (lines.select("hash", "doc_id", "place", "chars", F.length("line").alias("size")).join(repeated, "hash")
              .where("earlier is not null or first != struct(doc_id, place)")
@@ -103,10 +125,11 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars:
     by_source = drops.groupBy("doc_id", "source").agg(
         F.sum("size").alias("size"), F.max("chars").alias("chars"), F.collect_set("drop").alias("drops"))
     other = (F.col("source") == F.col("doc_id")) | (F.col("size") <= copy_share * F.col("chars"))
-    dropped = by_source.where(other).groupBy("doc_id").agg(F.flatten(F.collect_list("drops")).alias("drops"))
+    dropped = checkpointed(by_source.where(other).groupBy(F.col("doc_id").alias("dropped_from")).agg(
+        F.flatten(F.collect_list("drops")).alias("drops")))
     all_lines = F.split("text", "\n")
     kept = F.filter(all_lines, lambda line, i: ~F.array_contains("drops", F.xxhash64(F.xxhash64(line), i)))
-    joined = docs.join(dropped.withColumnRenamed("doc_id", "dropped_from"), F.col("doc_id") == F.col("dropped_from"), "left")
+    joined = join_small(docs, dropped, F.col("doc_id") == F.col("dropped_from"), "left")
     shortened = joined.withColumn("kept_lines", F.when(F.col("drops").isNotNull(), kept))
     text = F.when(F.col("kept_lines").isNull(), F.col("text")).otherwise(F.array_join("kept_lines", "\n"))
     gone = F.when(F.col("kept_lines").isNull(), F.lit(0)).otherwise(F.size(all_lines) - F.size("kept_lines"))
