@@ -69,8 +69,8 @@ def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def words(texts: pa.Array, inside: np.ndarray = NOT_SPACE) -> Words:
-    """Words (runs of bytes flagged by ``inside``) of the texts, ASCII letters lower-cased.
+def words(texts: pa.Array, inside: np.ndarray = NOT_SPACE, case: np.ndarray = LOWER) -> Words:
+    """Words (runs of bytes flagged by ``inside``) of the texts, by default with ASCII letters lower-cased.
 
     Null texts have no words.  Equal words have equal hashes in every batch.
     """
@@ -90,7 +90,7 @@ def words(texts: pa.Array, inside: np.ndarray = NOT_SPACE) -> Words:
     ends = np.flatnonzero(flags & ~after) + 1
     power, inverse = _powers(n + 1)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((LOWER[data].astype(np.uint64) + np.uint64(1)) * power[:n], out=sums[1:])
+    np.cumsum((case[data].astype(np.uint64) + np.uint64(1)) * power[:n], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
     return Words(hashes, np.searchsorted(starts, offsets), starts, ends)
 

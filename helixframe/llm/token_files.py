@@ -22,6 +22,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +30,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from helixframe.llm.text import blocks, ranges
+from helixframe.llm.text import blocks, buffers, ranges, words
 from helixframe.session import ship_package
 
 MAGIC = b"HXTOKEN1"
 HEADER = struct.Struct("<10q")
-SHARD_IDS = 4_000_000
+SHARD_IDS = 2_000_000
 SELECT_EVERY = 512
+LIBRARY_BATCH = 5_000
+KEPT_PARTS = 1_000_000
+NOT_BLANK = np.arange(256) != 32
+AS_IS = np.arange(256, dtype=np.uint8)
 #: White space as the byte-level pre-tokeniser's pattern sees it.
 WHITE = "[\\t-\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
 
@@ -109,9 +114,9 @@ class Encoder:
     """Whole texts to ids with a byte-level BPE file of the tokenizers library.
 
     The pre-tokeniser never joins a space to what stands before it, so a text
-    may be cut before every space that isn't itself between white space.
-    Each distinct part of a batch goes through the library once.  Texts with
-    wider gaps go through it whole.
+    with single spaces may be cut before each of them.  Every distinct part
+    goes through the library once; its ids are kept, for a bounded number of
+    parts.  Texts with wider gaps go through the library whole.
     """
 
     def __init__(self, tokenizer: str):
@@ -119,35 +124,74 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
-
-    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)] if texts else []
-        sizes = np.array([len(f) for f in found], np.int64)
-        return np.fromiter((i for f in found for i in f), np.uint32, int(sizes.sum())), sizes
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        flat, sizes = [np.zeros(0, np.uint32)], []
+        for at in range(0, len(texts), LIBRARY_BATCH):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[at:at + LIBRARY_BATCH], add_special_tokens=False)]
+            sizes += map(len, found)
+            flat.append(np.array(list(chain.from_iterable(found)), np.uint32))
+        return np.concatenate(flat), np.array(sizes, np.int64)
+
+    def _learn(self, keys: np.ndarray, texts: list[str]) -> None:
+        """Keep the ids of new parts; ``keys`` ascend."""
+        ids, sizes = self._encode(texts)
+        place = np.searchsorted(self.keys, keys)
+        self.starts = np.insert(self.starts, place, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes, self.keys = np.insert(self.sizes, place, sizes), np.insert(self.keys, place, keys)
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of ids of each; null and empty texts have none."""
         texts = pc.fill_null(texts, "")
-        wide = pc.match_substring_regex(texts, f"{WHITE} ({WHITE}|$)")
-        parts = pc.split_pattern(pc.if_else(wide, pa.scalar(None, texts.type), texts), " ")
-        counts = pc.fill_null(pc.list_value_length(parts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-        flat = pc.list_flatten(parts)
-        first = np.zeros(len(flat), bool)
-        first[(np.cumsum(counts) - counts)[counts > 0]] = True
-        coded = pc.dictionary_encode(pc.binary_join_element_wise(
-            pc.if_else(pa.array(first), pa.scalar("", flat.type), pa.scalar(" ", flat.type)), flat,
-            pa.scalar("", flat.type)))
-        whole = np.flatnonzero(wide.to_numpy(zero_copy_only=False))
-        ids, sizes = self._ids(coded.dictionary.to_pylist() + texts.take(pa.array(whole)).to_pylist())
-        starts = np.cumsum(sizes) - sizes
-        index = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        row = np.repeat(np.arange(len(texts)), counts)
-        if len(whole):
-            index, row = np.r_[index, len(coded.dictionary) + np.arange(len(whole))], np.r_[row, whole]
+        wide = pc.match_substring_regex(texts, f"  | $|{WHITE} {WHITE}")
+        single = pc.if_else(wide, pa.scalar("", texts.type), texts)
+        found = words(single, NOT_BLANK, AS_IS)
+        data, offsets = buffers(single)
+        counts = np.diff(found.bounds)
+        spaced = np.ones(len(found.starts), np.int64)
+        leads = found.bounds[:-1][counts > 0]
+        spaced[leads] = found.starts[leads] - offsets[:-1][counts > 0]  # a text may begin with a space
+        keys = found.hashes ^ (spaced.astype(np.uint64) * np.uint64(0x5851F42D4C957F2D))
+        order = np.argsort(keys)
+        fresh = np.r_[True, keys[order][1:] != keys[order][:-1]][:len(order)]
+        first, which = order[fresh], np.empty(len(order), np.int64)
+        which[order] = np.cumsum(fresh) - 1
+        distinct = keys[first]
+        if len(self.keys) > KEPT_PARTS:
+            self._forget()
+        at = np.minimum(np.searchsorted(self.keys, distinct), max(len(self.keys) - 1, 0))
+        new = self.keys[at] != distinct if len(self.keys) else np.ones(len(distinct), bool)
+        if new.any():
+            raw, own = data.tobytes(), first[new]
+            self._learn(distinct[new], [raw[a:b].decode("utf-8") for a, b in zip(
+                (found.starts - spaced)[own].tolist(), found.ends[own].tolist(), strict=True)])
+        at = np.searchsorted(self.keys, distinct)[which]
+        starts, sizes, row, ids = self.starts[at], self.sizes[at], np.repeat(np.arange(len(texts)), counts), self.ids
+        if (whole := np.flatnonzero(wide.to_numpy(zero_copy_only=False))).size:
+            more, lengths = self._encode(texts.take(pa.array(whole)).to_pylist())
+            starts = np.r_[starts, len(ids) + np.cumsum(lengths) - lengths]
+            sizes, row, ids = np.r_[sizes, lengths], np.r_[row, whole], np.concatenate([ids, more])
             order = np.argsort(row, kind="stable")
-            index, row = index[order], row[order]
-        return (ids[ranges(starts[index], sizes[index])],
-                np.bincount(row, weights=sizes[index], minlength=len(texts)).astype(np.int64))
+            starts, sizes, row = starts[order], sizes[order], row[order]
+        return ids[ranges(starts, sizes)], np.bincount(row, weights=sizes, minlength=len(texts)).astype(np.int64)
+
+
+_ENCODERS: dict[int, Encoder] = {}
+
+
+def load_encoder(tokenizer: str) -> Encoder:
+    """The encoder of a tokenizer file, made once per Python worker, with the parts that it knows by then."""
+    key = zlib.crc32(tokenizer.encode("utf-8"))
+    if key not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[key] = Encoder(tokenizer)
+    return _ENCODERS[key]
 
 
 def pack_shard(partition: int, number: int, doc_ids: pa.Array, sizes: np.ndarray, ids: np.ndarray,
@@ -180,7 +224,7 @@ def _shards(tokenizer, end_id: int, shard_ids: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, partition, number = Encoder(tokenizer.value), TaskContext.get().partitionId(), 0
+        encoder, partition, number = load_encoder(tokenizer.value), TaskContext.get().partitionId(), 0
         width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         keys: list[pa.Array] = []
         sizes: list[np.ndarray] = []
@@ -192,7 +236,7 @@ def _shards(tokenizer, end_id: int, shard_ids: int):
             return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], ["shard"])
 
         for batch in batches:
-            for part in blocks(batch["text"], 16 << 20):
+            for part in blocks(batch["text"]):
                 flat, n = encoder.encode(batch["text"][part])
                 ends = np.cumsum(n)
                 keys.append(batch["doc_id"][part])
