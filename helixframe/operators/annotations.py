@@ -57,8 +57,9 @@ def merge_annotation_table(spark: SparkSession, log: DataFrame, path: str) -> Da
             version = latest + 1
             rows = rows.unionByName(existing.filter(F.col("version") == latest)
                                     .select("sample", "barcode", *ANNOTATION_FIELDS))
-    except AnalysisException:
-        pass
+    except AnalysisException as error:  # only a table that isn't there yet is fine
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
     merged = current_annotation(rows)
     staged = f"{path}.staging/version={version}"
     merged.write.mode("overwrite").parquet(staged)

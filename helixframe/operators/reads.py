@@ -111,8 +111,8 @@ def read_qc_summary(records: DataFrame) -> DataFrame:
 
 
 def per_cycle_profile(records: DataFrame) -> DataFrame:
-    """Reads, mean quality and base shares per sample, mate and cycle."""
-    m = mates(records, "sample")
+    """Reads, mean quality and base shares per sample, mate and cycle; empty reads reach no cycle."""
+    m = mates(records, "sample").where("seq != ''")
     bases = m.select("sample", "mate", F.posexplode(
         F.arrays_zip(F.split("seq", "").alias("b"), F.split("qual", "").alias("q"))))
     b = F.col("col.b")

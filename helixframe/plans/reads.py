@@ -9,7 +9,7 @@ from helixframe.operators import reads as rd
 from helixframe.plans.sql_fragments import with_ctes
 from helixframe.session import job_dir
 from helixframe.sources import fastq
-from helixframe.sources.tables import read_table
+from helixframe.sources.tables import read_back, read_table
 
 # DuckDB versions of the shared steps: one row per (run_file, record) with
 # the sample parsed from the R1 file name, and the two mates as rows.
@@ -53,7 +53,7 @@ def ingest_fastq_runs(spark: SparkSession, data_dir: str, out_dir: str | None =
     bad.select("run_file", "record", "read_name", "mate_name").write.mode("overwrite").parquet(
         f"{out}/quarantine")
     valid.write.mode("overwrite").partitionBy("sample").parquet(f"{out}/pairs")
-    return spark.read.parquet(f"{out}/pairs").select(*fastq.PAIR_COLUMNS)
+    return read_back(spark, f"{out}/pairs", valid).select(*fastq.PAIR_COLUMNS)
 
 
 TRIM_POLY_G_SQL = with_ctes(RECORDS, MATES, """runs AS (

@@ -19,7 +19,7 @@ from helixframe.plans.sql_fragments import (ANNOTATION, CELL_QC, ENTRIES, FLAGS,
 from helixframe.session import job_dir
 from helixframe.sources import counts as cnt
 from helixframe.sources import genes as gn
-from helixframe.sources.tables import read_table
+from helixframe.sources.tables import read_back, read_table, read_text_partitions
 
 CELL_QC_COLUMNS = ["sample", "barcode", "total_counts", "n_genes_by_counts", "log1p_total_counts",
                    "log1p_n_genes_by_counts", "total_counts_mt", "total_counts_ribo",
@@ -72,10 +72,10 @@ LOAD_COUNT_MATRIX_SQL = with_ctes(
 
 
 def load_count_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      write: bool = False) -> DataFrame:
+                      write: bool = True) -> DataFrame:
     """Clean long count table keyed by cell and gene.
 
-    With ``write`` the counts, the cell table, the gene table (id, name,
+    Unless ``write`` is off, the counts, the cell table, the gene table (id, name,
     feature type) and the gene ids absent from the gene model are written
     as Parquet below ``out_dir``.
     """
@@ -84,7 +84,7 @@ def load_count_matrix(spark: SparkSession, data_dir: str, out_dir: str | None =
         out = out_dir or job_dir(spark, "load_count_matrix")
         gene_models = read_table(spark, data_dir, "gene_models")
         entries.write.mode("overwrite").partitionBy("sample").parquet(f"{out}/counts")
-        stored = spark.read.parquet(f"{out}/counts")
+        stored = read_back(spark, f"{out}/counts", entries)
         cnt.cells_of(stored).write.mode("overwrite").parquet(f"{out}/cells")
         (gn.map_gene_ids(stored, gene_models)
          .withColumn("feature_type", F.lit("Gene Expression"))
@@ -173,9 +173,9 @@ def sample_qc_filter(spark: SparkSession, data_dir: str, out_dir: str | None = N
     flags = gn.flag_genes(read_table(spark, data_dir, "gene_models"))
     decided = cell_qc.filter_cells_mad(cell_qc.cell_qc_metrics(entries, flags), k=k, max_mt=max_mt)
     decided.write.mode("overwrite").partitionBy("sample").parquet(f"{out}/cells")
-    cells = spark.read.parquet(f"{out}/cells")
+    cells = read_back(spark, f"{out}/cells", decided)
     entries.write.mode("overwrite").partitionBy("sample").parquet(f"{out}/counts_raw")
-    (spark.read.parquet(f"{out}/counts_raw")
+    (read_back(spark, f"{out}/counts_raw", entries)
      .join(cells.filter("kept").select("cell_id"), "cell_id", "left_semi")
      .write.mode("overwrite").partitionBy("sample").parquet(f"{out}/counts"))
     return summarize_filter(cells).select("sample", "cells", "outliers", "mt_outliers",
@@ -232,16 +232,17 @@ def split_by_sample(spark: SparkSession, data_dir: str, out_dir: str | None = No
     partition filter prunes to that sample's folder alone.
     """
     out = out_dir or job_dir(spark, "split_by_sample")
-    count_entries(spark, data_dir).write.mode("overwrite").partitionBy(column).parquet(out)
-    parts = spark.read.parquet(out)
+    entries = count_entries(spark, data_dir)
+    entries.write.mode("overwrite").partitionBy(column).parquet(out)
+    parts = read_back(spark, out, entries)
     return (parts.groupBy(column)
             .agg(F.countDistinct("barcode").alias("cells"), F.count("*").alias("entries"),
                  F.sum("umi_count").alias("total_counts")))
 
 
 def read_split_part(spark: SparkSession, path: str, value: str, column: str = "sample") -> DataFrame:
-    """Read one part of a dataset written by :func:`split_by_sample`."""
-    return spark.read.parquet(path).filter(F.col(column) == value)
+    """Read one part of a dataset written by :func:`split_by_sample`; its values are text."""
+    return read_text_partitions(spark, path, column).filter(F.col(column) == value)
 
 
 SUBSAMPLE_CELLS_SQL = with_ctes(ENTRIES, final="""

@@ -39,7 +39,7 @@ FLAGS = """flags AS (
   SELECT gene_id, gene_name,
     coalesce(starts_with(gene_name, 'MT-'), false) AS mt,
     coalesce(starts_with(gene_name, 'RPS') OR starts_with(gene_name, 'RPL'), false) AS ribo,
-    coalesce(regexp_matches(gene_name, '^HB[^()P]'), false) AS hb
+    coalesce(regexp_matches(gene_name, '^HB[^(P)]'), false) AS hb
   FROM gene_lookup)"""
 
 CELL_QC = """ranked_entries AS (

@@ -18,7 +18,7 @@ from helixframe.functions.names import gtf_attribute
 # haemoglobin names are "HB" followed by a character other than "(", "P", ")".
 MT_PREFIX = "MT-"
 RIBO_PREFIXES = ("RPS", "RPL")
-HB_PATTERN = r"^HB[^()P]"
+HB_PATTERN = r"^HB[^(P)]"
 
 
 def gene_lines(gene_models: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from helixframe.functions.names import fastq_lane, fastq_sample
 from helixframe.functions.sequences import count_quality_at_least
 from helixframe.sources import fastq
+from helixframe.sources.tables import read_text_partitions
 
 STREAM_PAIR_COLUMNS = ["sample", "display_name", "lane", "run_file", "record", "read_name", "landed_at"]
 
@@ -71,7 +72,7 @@ def run_fastq_ingest(spark: SparkSession, landing_dir: str, table_dir: str, quar
     for q in start_fastq_ingest(spark, landing_dir, table_dir, quarantine_dir, checkpoint_dir,
                                 True, max_files_per_trigger):
         q.awaitTermination()
-    return spark.read.parquet(table_dir)
+    return read_text_partitions(spark, table_dir)
 
 
 def run_quality_table(records: DataFrame) -> DataFrame:
