@@ -34,8 +34,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_lines_seen_before(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents less the lines of earlier ones; a document of which nothing is left goes."""
-    shortened = drop_repeated_lines(docs)
+    """Documents less the lines of earlier ones; a document of which nothing is left goes.
+
+    Copies that the comparison of whole documents will remove stay whole for it.
+    """
+    shortened = drop_repeated_lines(docs, leave_percent=80)
     return _with_text(shortened.where("dropped_lines = 0 or trim(text) != ''"), docs.columns)
 
 

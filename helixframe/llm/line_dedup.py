@@ -9,6 +9,8 @@ distance that gives up outside its band.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,16 +95,60 @@ def similar_lines(lines: DataFrame, firsts: DataFrame, max_edits: int, min_chars
                        F.least("first_a", "first_b").alias("earlier"))
 
 
+def shingles(text: Column, width: int) -> Column:
+    """Distinct hashes of the runs of ``width`` words, as ``near_duplicates`` takes them: a shorter text is one run."""
+    lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    found = F.filter(F.split(lower, r"[ \t\n\x0B\f\r]+"), lambda word: word != "")
+    runs = F.sequence(F.lit(1), F.greatest(F.size(found) - width + 1, F.lit(1)))
+    return F.array_distinct(F.transform(runs, lambda i: F.xxhash64(F.slice(found, i, width))))
+
+
+def _without(docs: DataFrame, by_source: DataFrame) -> DataFrame:
+    """The documents with ``kept_lines``: what is left of those that lose lines, else null."""
+    dropped = checkpointed(by_source.groupBy(F.col("doc_id").alias("dropped_from")).agg(
+        F.flatten(F.collect_list("drops")).alias("drops")))
+    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("drops", F.xxhash64(F.xxhash64(line), i)))
+    joined = join_small(docs, dropped, F.col("doc_id") == F.col("dropped_from"), "left")
+    return joined.withColumn("kept_lines", F.when(F.col("drops").isNotNull(), kept))
+
+
+def _text() -> Column:
+    """The text that the kept lines make up."""
+    return F.when(F.col("kept_lines").isNull(), F.col("text")).otherwise(F.array_join("kept_lines", "\n"))
+
+
+def whole_copies(docs: DataFrame, by_source: DataFrame, percent: int, width: int) -> DataFrame:
+    """Pairs ``doc_id`` and ``source`` that stay similar enough if the document keeps the lines it has from there.
+
+    The texts compared are those that the documents end with, so a step that
+    links documents of this similarity finds each pair.  For that, the source
+    must not be left as a copy itself.
+    """
+    most = checkpointed(by_source.where("source != doc_id and 2 * size > chars").select("doc_id", "source"))
+    pairs = checkpointed(most.join(most.select(F.col("doc_id").alias("source")), "source", "left_anti").select("doc_id", "source"))
+    members = checkpointed(pairs.select("doc_id").union(pairs.select("source")).distinct())
+    left = _without(join_small(docs.select("doc_id", "text"), members, "doc_id", "left_semi"),
+                    by_source.join(pairs, ["doc_id", "source"], "left_anti"))
+    texts = checkpointed(left.select("doc_id", _text().alias("text")))
+    both = pairs.join(texts, "doc_id").join(texts.toDF("source", "source_text"), "source")
+    own, other = shingles(F.col("text"), width), shingles(F.col("source_text"), width)
+    same = F.size(F.array_intersect(own, other))
+    alike = 100 * same >= percent * (F.size(own) + F.size(other) - same)
+    # several texts may have one doc_id: all must be similar
+    return checkpointed(both.select("doc_id", "source", alike.alias("alike"))).groupBy("doc_id", "source").agg(
+        F.min("alike").alias("alike")).where("alike").select("doc_id", "source")
+
+
 def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS,
-                        copy_share: float = 0.5) -> DataFrame:
+                        leave_percent: int | None = None, width: int = 5) -> DataFrame:
     """Remove lines that an earlier line of the corpus equals, or is at most ``max_edits`` edits from.
 
     Earlier means a lower ``doc_id``, or a higher place in the same document.
     Lines shorter than ``min_chars`` are compared for equality alone, and
-    blank lines stay.  Where more than ``copy_share`` of a document's
-    characters are lines first seen in one and the same other document, it is
-    a copy of that document: these lines stay, for a step that removes whole
-    documents to judge.
+    blank lines stay.  With ``leave_percent``, a document made up mostly of
+    one other document's lines keeps them if the two share so many hundredths
+    of their runs of ``width`` words: a step that removes whole documents of
+    that similarity then finds it whole, rather than a few odd lines of it.
 
     Returns the rows and columns of ``docs`` with the shortened ``text``, and
     ``dropped_lines``, their number.  Null texts stay null.  Rows without a
@@ -124,14 +170,10 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars:
                      F.coalesce("earlier", "first")["doc_id"].alias("source")))
     by_source = drops.groupBy("doc_id", "source").agg(
         F.sum("size").alias("size"), F.max("chars").alias("chars"), F.collect_set("drop").alias("drops"))
-    other = (F.col("source") == F.col("doc_id")) | (F.col("size") <= copy_share * F.col("chars"))
-    dropped = checkpointed(by_source.where(other).groupBy(F.col("doc_id").alias("dropped_from")).agg(
-        F.flatten(F.collect_list("drops")).alias("drops")))
-    all_lines = F.split("text", "\n")
-    kept = F.filter(all_lines, lambda line, i: ~F.array_contains("drops", F.xxhash64(F.xxhash64(line), i)))
-    joined = join_small(docs, dropped, F.col("doc_id") == F.col("dropped_from"), "left")
-    shortened = joined.withColumn("kept_lines", F.when(F.col("drops").isNotNull(), kept))
-    text = F.when(F.col("kept_lines").isNull(), F.col("text")).otherwise(F.array_join("kept_lines", "\n"))
-    gone = F.when(F.col("kept_lines").isNull(), F.lit(0)).otherwise(F.size(all_lines) - F.size("kept_lines"))
-    return shortened.select(*[text.alias("text") if c == "text" else F.col(c) for c in docs.columns],
+    if leave_percent is not None:
+        by_source = checkpointed(by_source)
+        by_source = by_source.join(whole_copies(docs, by_source, leave_percent, width), ["doc_id", "source"], "left_anti")
+    shortened = _without(docs, by_source)
+    gone = F.when(F.col("kept_lines").isNull(), F.lit(0)).otherwise(F.size(F.split("text", "\n")) - F.size("kept_lines"))
+    return shortened.select(*[_text().alias("text") if c == "text" else F.col(c) for c in docs.columns],
                             gone.alias("dropped_lines"))

@@ -88,8 +88,19 @@ def test_lines_up_to_two_edits_go(spark):
     line = "a line that many documents hold"
     texts = [f"{line}\n{_text(1)}", f"{_text(2)}\n{line[:5]}X{line[6:]}s", f"{line}!!!\n{_text(3)}\n\nshort\nshort", f"{_text(1)}", None]
     got = drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).orderBy("doc_id").collect()
-    assert [r["text"] for r in got] == [texts[0], _text(2), f"{line}!!!\n{_text(3)}\n\nshort", texts[3], None]
-    assert [r["dropped_lines"] for r in got] == [0, 1, 0 + 1, 0, 0]
+    assert [r["text"] for r in got] == [texts[0], _text(2), f"{line}!!!\n{_text(3)}\n\nshort", "", None]
+    assert [r["dropped_lines"] for r in got] == [0, 1, 0 + 1, 1, 0]
+
+
+def test_lines_of_copies_go_unless_left_whole(spark):
+    lines = [_text(i, 20) for i in range(10, 20)]
+    copy, half = [*lines[:9], _text(30, 20)], [*lines[:6], *[_text(i, 20) for i in range(31, 35)]]
+    texts = ["\n".join(t) for t in (lines, lines, copy, half)]
+    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    got = [r["text"] for r in drop_repeated_lines(docs).orderBy("doc_id").collect()]
+    assert got == [texts[0], "", copy[9], "\n".join(half[6:])]
+    left = [r["text"] for r in drop_repeated_lines(docs, leave_percent=80).orderBy("doc_id").collect()]
+    assert left == [*texts[:3], "\n".join(half[6:])]
 
 
 def test_passages_of_test_items_are_cut_out(spark):
