@@ -108,7 +108,7 @@ def _without(docs: DataFrame, by_source: DataFrame) -> DataFrame:
     dropped = checkpointed(by_source.groupBy(F.col("doc_id").alias("dropped_from")).agg(
         F.flatten(F.collect_list("drops")).alias("drops")))
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("drops", F.xxhash64(F.xxhash64(line), i)))
-    joined = join_small(docs, dropped, F.col("doc_id") == F.col("dropped_from"), "left")
+    joined = join_small(docs, dropped, F.col("doc_id") == F.col("dropped_from"), "left", F.size("drops"))
     return joined.withColumn("kept_lines", F.when(F.col("drops").isNotNull(), kept))
 
 

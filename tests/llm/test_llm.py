@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from helixframe.llm import web_archive as wa
 from helixframe.llm.components import connected_components
 from helixframe.llm.decontamination import mark_contamination
+from helixframe.llm.joins import BROADCAST_ROWS, join_small
 from helixframe.llm.knn_join import nearest_by_inner_product
 from helixframe.llm.language_id import fit_languages, predict_languages
 from helixframe.llm.line_dedup import drop_repeated_lines
@@ -103,6 +104,13 @@ def test_lines_of_copies_go_unless_left_whole(spark):
     assert left == [*texts[:3], "\n".join(half[6:])]
 
 
+def test_long_lists_are_not_sent_to_every_task(spark):
+    for n, sent in ((5, True), (BROADCAST_ROWS + 1, False)):
+        lists = spark.range(1).select("id", F.sequence(F.lit(1), F.lit(n)).alias("list"))
+        joined = join_small(spark.range(9), lists, "id", "left", F.size("list"))
+        assert ("strategy=broadcast" in joined._jdf.queryExecution().optimizedPlan().toString()) == sent
+
+
 def test_passages_of_test_items_are_cut_out(spark):
     item = _text(5, 14)
     texts = [f"Before. {item.upper()}! After", _text(6), " ".join(item.split()[:9]), "Tiny, item", None]
