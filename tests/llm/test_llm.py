@@ -2,6 +2,8 @@
 
 import os
 import zlib
+from collections import Counter
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -163,3 +165,39 @@ def test_learnt_models(spark):
     scored = score_texts(docs, fit_suffix_tree(docs.where("doc_id < 150"))).where("doc_id between 150 and 199")
     base, score = scored.agg(F.sum("base_score"), F.sum("score")).first()
     assert base < score < 0
+
+
+def test_likelihood_equals_counting_by_hand(spark):
+    rng = np.random.default_rng(4)
+    texts = [" ".join(rng.choice(list("aabcd"), rng.integers(0, 9))).replace("a b", "a b c") for _ in range(400)]
+    padded = [("", *t.split(), "") for t in texts]
+    counts = Counter(t[i - k:i + 1] for t in padded for i in range(1, len(t)) for k in range(min(i, 3) + 1))
+    n_tokens = sum(n for r, n in counts.items() if len(r) == 1)
+
+    @cache
+    def context(c):
+        after = {r: n for r, n in counts.items() if r[:-1] == c and n >= 10}
+        share = {r: (n - 0.5) / counts[c] for r, n in after.items()}
+        lower = {r: chance(r[1:]) for r in after}
+        rest, open_rest = 1 - sum(share.values()), max(1 - sum(lower.values()), 1e-12)
+        gain = sum(s * np.log(s / lower[r]) for r, s in share.items()) + rest * np.log(rest / open_rest)
+        return (share, rest) if after and gain >= 0.01 else ({}, 1)
+
+    @cache
+    def chance(run):
+        if len(run) == 1:
+            return (counts[run] - 0.5) / n_tokens
+        share, rest = context(run[:-1])
+        return share.get(run, 0) + rest * chance(run[1:])
+
+    expected = [sum(np.log10(chance(t[max(0, i - 3):i + 1])) for i in range(1, len(t))) for t in padded]
+    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    got = [r["score"] for r in score_texts(docs, fit_suffix_tree(docs)).orderBy("doc_id").collect()]
+    assert np.allclose(got, expected)
+
+
+def test_contexts_count_however_large_the_corpus(spark):
+    rows = [(i, _text(i, 400)) for i in range(1000)] + [(2000 + i, "signal answer") for i in range(20)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    got = score_texts(docs.where("doc_id = 2000"), fit_suffix_tree(docs)).first()
+    assert got["score"] > got["base_score"] + 4
