@@ -95,12 +95,19 @@ def similar_lines(lines: DataFrame, firsts: DataFrame, max_edits: int, min_chars
                        F.least("first_a", "first_b").alias("earlier"))
 
 
-def shingles(text: Column, width: int) -> Column:
-    """Distinct hashes of the runs of ``width`` words, as ``near_duplicates`` takes them: a shorter text is one run."""
+def split_words(text: Column) -> Column:
+    """Words as ``near_duplicates`` takes them."""
     lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    found = F.filter(F.split(lower, r"[ \t\n\x0B\f\r]+"), lambda word: word != "")
-    runs = F.sequence(F.lit(1), F.greatest(F.size(found) - width + 1, F.lit(1)))
-    return F.array_distinct(F.transform(runs, lambda i: F.xxhash64(F.slice(found, i, width))))
+    return F.filter(F.split(lower, r"[ \t\n\x0B\f\r]+"), lambda word: word != "")
+
+
+def shingles(words: Column, width: int) -> Column:
+    """Distinct hashes of the runs of ``width`` words; fewer words are one run.
+
+    ``words`` must be a written column: an expression would be computed anew for each run.
+    """
+    runs = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
+    return F.array_distinct(F.transform(runs, lambda i: F.xxhash64(F.slice(words, i, width))))
 
 
 def _without(docs: DataFrame, by_source: DataFrame) -> DataFrame:
@@ -129,9 +136,9 @@ def whole_copies(docs: DataFrame, by_source: DataFrame, percent: int, width: int
     members = checkpointed(pairs.select("doc_id").union(pairs.select("source")).distinct())
     left = _without(join_small(docs.select("doc_id", "text"), members, "doc_id", "left_semi"),
                     by_source.join(pairs, ["doc_id", "source"], "left_anti"))
-    texts = checkpointed(left.select("doc_id", _text().alias("text")))
-    both = pairs.join(texts, "doc_id").join(texts.toDF("source", "source_text"), "source")
-    own, other = shingles(F.col("text"), width), shingles(F.col("source_text"), width)
+    texts = checkpointed(left.select("doc_id", split_words(_text()).alias("words")))
+    both = pairs.join(texts, "doc_id").join(texts.toDF("source", "source_words"), "source")
+    own, other = shingles(F.col("words"), width), shingles(F.col("source_words"), width)
     same = F.size(F.array_intersect(own, other))
     alike = 100 * same >= percent * (F.size(own) + F.size(other) - same)
     # several texts may have one doc_id: all must be similar
