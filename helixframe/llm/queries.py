@@ -14,6 +14,7 @@ from helixframe.llm.line_dedup import drop_repeated_lines
 from helixframe.llm.near_duplicates import near_duplicates
 from helixframe.llm.piece_encoding import piece_digests, read_model
 from helixframe.llm.quality import fit_quality, score_quality
+from helixframe.llm.ranked_search import best_documents
 from helixframe.llm.suffix_tree import fit_suffix_tree, score_texts
 from helixframe.llm.token_files import read_token_files, read_tokenizer, write_token_files
 from helixframe.llm.web_archive import convert_arc, mark_revisits, pages_as_arc, read_warc, write_warc
@@ -114,3 +115,8 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     tree = fit_suffix_tree(docs.where(~held_out))
     return score_texts(docs, tree).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(tree.n_tokens).alias("train_tokens"), "base_score", "score")
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, over all documents."""
+    return best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
