@@ -164,6 +164,8 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars:
     """
     if "dropped_lines" in docs.columns:
         raise ValueError("the documents already have a column dropped_lines")
+    names = docs.columns
+    docs = docs.toDF(*[c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(names)])
     lines = (docs.where("doc_id is not null and text is not null")
              .select("doc_id", F.length("text").alias("chars"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
              .where("trim(line) != ''").withColumn("hash", F.xxhash64("line")))
@@ -182,5 +184,5 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars:
         by_source = by_source.join(whole_copies(docs, by_source, leave_percent, width), ["doc_id", "source"], "left_anti")
     shortened = _without(docs, by_source)
     gone = F.when(F.col("kept_lines").isNull(), F.lit(0)).otherwise(F.size(F.split("text", "\n")) - F.size("kept_lines"))
-    return shortened.select(*[_text().alias("text") if c == "text" else F.col(c) for c in docs.columns],
+    return shortened.select(*[(_text() if c == "text" else F.col(c)).alias(name) for c, name in zip(docs.columns, names, strict=True)],
                             gone.alias("dropped_lines"))

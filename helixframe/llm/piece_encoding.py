@@ -302,15 +302,19 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
-def _encode(column: str, ids: str, model):
+def _encode(column: str, ids: str, model, decoded: str | None = None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = load_model(model.value)
         for batch in batches:
-            for part in blocks(batch[column], 8 << 20):
+            for part in blocks(batch[column], 8 << 20 if decoded is None else 2 << 20):
                 rows = batch.slice(part.start, part.stop - part.start)
                 flat, bounds = tables.encode(rows[column])
                 lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(flat))
-                yield pa.RecordBatch.from_arrays([*rows.columns, lists], [*rows.schema.names, ids])
+                columns, names = [*rows.columns, lists], [*rows.schema.names, ids]
+                if decoded is not None:
+                    columns.append(pa.array(tables.decode(flat, bounds), pa.string()))
+                    names.append(decoded)
+                yield pa.RecordBatch.from_arrays(columns, names)
     return run
 
 
@@ -327,18 +331,20 @@ def _decode(ids: str, column: str, model):
     return run
 
 
-def encode_texts(docs: DataFrame, model: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode_texts(docs: DataFrame, model: bytes, text: str = "text", ids: str = "ids",
+                 decoded: str | None = None) -> DataFrame:
     """Add column ``ids``: each whole text's piece ids with begin and end ids.
 
-    Null and empty texts get the begin and end ids alone.  ``docs`` must not
-    have a column ``ids`` yet.
+    With ``decoded``, a column of that name holds the text that the ids stand
+    for, made in the same step.  Null and empty texts get the begin and end
+    ids alone.  ``docs`` must not have columns of these names yet.
     """
-    if ids in docs.columns:
-        raise ValueError(f"the documents already have a column {ids}")
+    if {ids, decoded} & set(docs.columns):
+        raise ValueError(f"the documents already have a column {ids} or {decoded}")
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = docs.select("*", F.lit(None).cast("array<int>").alias(ids)).schema
-    return docs.mapInArrow(_encode(text, ids, shared), schema)
+    added = {ids: F.lit(None).cast("array<int>")} | ({decoded: F.lit(None).cast("string")} if decoded else {})
+    return docs.mapInArrow(_encode(text, ids, shared, decoded), docs.withColumns(added).schema)
 
 
 def decode_ids(rows: DataFrame, model: bytes, ids: str = "ids", text: str = "decoded") -> DataFrame:

@@ -69,6 +69,15 @@ def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the bytes from each start to its end; equal bytes have equal hashes wherever they stand."""
+    n = len(data)
+    power, inverse = _powers(n + 1)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:n], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
 def words(texts: pa.Array, inside: np.ndarray = NOT_SPACE, case: np.ndarray = LOWER) -> Words:
     """Words (runs of bytes flagged by ``inside``) of the texts, by default with ASCII letters lower-cased.
 
@@ -88,11 +97,7 @@ def words(texts: pa.Array, inside: np.ndarray = NOT_SPACE, case: np.ndarray = LO
     after[:-1] = flags[1:]
     after[offsets[1:][offsets[1:] > 0] - 1] = False
     ends = np.flatnonzero(flags & ~after) + 1
-    power, inverse = _powers(n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((case[data].astype(np.uint64) + np.uint64(1)) * power[:n], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
-    return Words(hashes, np.searchsorted(starts, offsets), starts, ends)
+    return Words(hash_spans(case[data], starts, ends), np.searchsorted(starts, offsets), starts, ends)
 
 
 def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[slice]:

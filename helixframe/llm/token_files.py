@@ -30,7 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from helixframe.llm.text import blocks, buffers, ranges, words
+from helixframe.llm.text import blocks, buffers, hash_spans, ranges
 from helixframe.session import ship_package
 
 MAGIC = b"HXTOKEN1"
@@ -38,9 +38,13 @@ HEADER = struct.Struct("<10q")
 SHARD_IDS = 2_000_000
 SELECT_EVERY = 512
 LIBRARY_BATCH = 5_000
-KEPT_PARTS = 1_000_000
-NOT_BLANK = np.arange(256) != 32
-AS_IS = np.arange(256, dtype=np.uint8)
+KEPT_PARTS = 2_000_000
+LETTER = np.zeros(256, bool)
+LETTER[[*range(65, 91), *range(97, 123)]] = True
+VISIBLE = np.zeros(256, bool)
+VISIBLE[33:127] = True
+MARK = np.zeros(256, bool)
+MARK[list(b".,;:!?)")] = True
 #: White space as the byte-level pre-tokeniser's pattern sees it.
 WHITE = "[\\t-\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
 
@@ -110,20 +114,34 @@ class EliasFano:
                    and (32 + low + high) % 4 == 0 else np.frombuffer(raw[32 + low + high:].tobytes(), "<u4"))
 
 
+def part_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the pre-tokeniser always begins anew in texts of single spaces.
+
+    That is at a text's start, before a space, between a letter and a mark,
+    and on both sides of a single line end.
+    """
+    first = data == 32
+    first[1:] |= (LETTER[data[:-1]] & MARK[data[1:]]) | (VISIBLE[data[:-1]] & (data[1:] == 10))
+    first[2:] |= VISIBLE[data[:-2]] & (data[1:-1] == 10) & VISIBLE[data[2:]]
+    first[offsets[:-1][offsets[:-1] < len(data)]] = True
+    return np.flatnonzero(first)
+
+
 class Encoder:
     """Whole texts to ids with a byte-level BPE file of the tokenizers library.
 
-    The pre-tokeniser never joins a space to what stands before it, so a text
-    with single spaces may be cut before each of them.  Every distinct part
-    goes through the library once; its ids are kept, for a bounded number of
-    parts.  Texts with wider gaps go through the library whole.
+    Texts are cut where the library's pre-tokeniser cuts them in any case.
+    Every distinct part goes through the library once; its ids are kept, for
+    a bounded number of parts.  Texts with wider gaps, or with one of the
+    vocabulary's special tokens, go through the library whole.
     """
 
     def __init__(self, tokenizer: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # every core has a task of its own
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -150,14 +168,14 @@ class Encoder:
         """Ids of all texts in a row, and the number of ids of each; null and empty texts have none."""
         texts = pc.fill_null(texts, "")
         wide = pc.match_substring_regex(texts, f"  | $|{WHITE} {WHITE}")
+        for token in self.special:
+            wide = pc.or_(wide, pc.match_substring(texts, token))
         single = pc.if_else(wide, pa.scalar("", texts.type), texts)
-        found = words(single, NOT_BLANK, AS_IS)
         data, offsets = buffers(single)
-        counts = np.diff(found.bounds)
-        spaced = np.ones(len(found.starts), np.int64)
-        leads = found.bounds[:-1][counts > 0]
-        spaced[leads] = found.starts[leads] - offsets[:-1][counts > 0]  # a text may begin with a space
-        keys = found.hashes ^ (spaced.astype(np.uint64) * np.uint64(0x5851F42D4C957F2D))
+        begin = part_starts(data, offsets)
+        end = np.append(begin[1:], len(data))[:len(begin)]
+        counts = np.diff(np.searchsorted(begin, offsets))
+        keys = hash_spans(data, begin, end)
         order = np.argsort(keys)
         fresh = np.r_[True, keys[order][1:] != keys[order][:-1]][:len(order)]
         first, which = order[fresh], np.empty(len(order), np.int64)
@@ -170,7 +188,7 @@ class Encoder:
         if new.any():
             raw, own = data.tobytes(), first[new]
             self._learn(distinct[new], [raw[a:b].decode("utf-8") for a, b in zip(
-                (found.starts - spaced)[own].tolist(), found.ends[own].tolist(), strict=True)])
+                begin[own].tolist(), end[own].tolist(), strict=True)])
         at = np.searchsorted(self.keys, distinct)[which]
         starts, sizes, row, ids = self.starts[at], self.sizes[at], np.repeat(np.arange(len(texts)), counts), self.ids
         if (whole := np.flatnonzero(wide.to_numpy(zero_copy_only=False))).size:
@@ -286,16 +304,24 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["partition", "number", "doc_id", "start", "n_tokens", "ids_crc32"])
 
 
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        heads = [HEADER.unpack_from(memoryview(data.as_buffer()), 8) for data in batch["content"] if len(data.as_buffer())]
+        yield pa.RecordBatch.from_arrays([pa.array([h[k] for h in heads], pa.int64()) for k in (0, 1, 4)],
+                                         ["partition", "number", "size"])
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per document: doc_id, start among all ids, number of ids and their CRC-32.
 
     The start counts the ids of all documents before it in all files: the
-    shards' sizes, one row each, are summed in order.
+    sizes in the shards' headers, one row each, are summed in order.
     """
     ship_package(spark)
-    docs = spark.read.format("binaryFile").load(path).select("content").mapInArrow(
+    files = spark.read.format("binaryFile").load(path).select("content")
+    docs = files.mapInArrow(
         _documents, "partition long, number long, doc_id long, start long, n_tokens long, ids_crc32 long")
-    sizes = docs.groupBy("partition", "number").agg(F.sum("n_tokens").alias("size"))
+    sizes = files.mapInArrow(_sizes, "partition long, number long, size long")
     before = Window.orderBy("partition", "number").rowsBetween(Window.unboundedPreceding, -1)
     shards = sizes.select("partition", "number", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
     return docs.join(shards, ["partition", "number"]).select(

@@ -121,7 +121,8 @@ def mark_revisits(records: DataFrame, order: str, min_bytes: int = MIN_REVISIT_B
     It is null for that record itself and for payloads under ``min_bytes``.
     Only identifiers and digests are compared and shuffled, not payloads.
     """
-    about = records.where(F.col("payload_bytes") >= min_bytes).select("payload_digest", "record_id", F.col(order).alias("at"))
+    about = checkpointed(records.where(F.col("payload_bytes") >= min_bytes).select(
+        "payload_digest", "record_id", F.col(order).alias("at")))
     last = about.groupBy("payload_digest").agg(F.max(F.struct("at", "record_id")).alias("last"), F.count("*").alias("n"))
     repeated = about.join(last.where("n > 1"), "payload_digest").where("record_id != last.record_id") \
         .select("record_id", F.col("last.record_id").alias("refers_to"))

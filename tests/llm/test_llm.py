@@ -49,13 +49,15 @@ def test_pieces_equal_the_library(spark, tokenizers):
     expected = [library.encode(t or "", add_bos=True, add_eos=True) for t in texts]
     assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)] == expected
     df = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
-    got = decode_ids(encode_texts(df, read_model(path)), read_model(path)).orderBy("doc_id").collect()
-    assert [r["decoded"] for r in got] == [library.decode(e) for e in expected]
+    got = decode_ids(encode_texts(df, read_model(path), decoded="at_once"), read_model(path)).orderBy("doc_id").collect()
+    assert [r["decoded"] for r in got] == [r["at_once"] for r in got] == [library.decode(e) for e in expected]
 
 
 def test_token_files_round_trip(spark, tokenizers, out_dir):
+    from tokenizers import Tokenizer
+
     tokenizer = read_tokenizer(os.path.join(tokenizers, "byte_bpe_50k.json"))
-    library = load_encoder(tokenizer).tokenizer
+    library = Tokenizer.from_str(tokenizer)
     df = spark.createDataFrame([(3 * i, t) for i, t in enumerate(ODD)], SCHEMA).repartition(3)
     write_token_files(df, f"{out_dir}/tokens", tokenizer, shard_ids=20)
     start = 0
@@ -65,6 +67,20 @@ def test_token_files_round_trip(spark, tokenizers, out_dir):
         start += len(ids)
 
 
+def test_cut_texts_encode_as_whole_ones(tokenizers):
+    from tokenizers import Tokenizer
+
+    tokenizer = read_tokenizer(os.path.join(tokenizers, "byte_bpe_50k.json"))
+    rng = np.random.default_rng(2)
+    # made up for this test: letters, marks and all kinds of white space in any order
+    signs = ["a", "Bc", "é", "…", "7", ".", ",", "!", ")", "'s", "'", " ", " ", "\n", "\n", "\r", "\t", "\u00a0", "<|endoftext|>", "字"]
+    texts = ["".join(rng.choice(signs, rng.integers(0, 14))) for _ in range(20_000)]
+    ids, sizes = load_encoder(tokenizer).encode(pa.array(texts))
+    expected = [e.ids for e in Tokenizer.from_str(tokenizer).encode_batch(texts, add_special_tokens=False)]
+    assert sizes.tolist() == [len(e) for e in expected]
+    assert ids.tolist() == [i for e in expected for i in e]
+
+
 def test_elias_fano_finds_every_number():
     for values in ([], [0], [5, 5, 5], np.sort(np.random.default_rng(1).integers(0, 10**6, 2000))):
         coded = EliasFano.from_bytes(memoryview(EliasFano.of(np.array(values, np.int64)).to_bytes()))
@@ -95,6 +111,14 @@ def test_lines_up_to_two_edits_go(spark):
     assert [r["dropped_lines"] for r in got] == [0, 1, 0 + 1, 1, 0]
 
 
+def test_extra_columns_may_have_any_name(spark):
+    line = "a line that is long enough to be compared"
+    docs = spark.createDataFrame([(1, line, 5, [1], "x"), (2, f"{line}\nother", 6, [2], "y")],
+                                 "doc_id long, text string, drops int, kept_lines array<int>, dropped_from string")
+    rows = drop_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [tuple(r) for r in rows] == [(1, line, 5, [1], "x", 0), (2, "other", 6, [2], "y", 1)]
+
+
 def test_lines_of_copies_go_unless_left_whole(spark):
     lines = [_text(i, 20) for i in range(10, 20)]
     copy, half = [*lines[:9], _text(30, 20)], [*lines[:6], *[_text(i, 20) for i in range(31, 35)]]
