@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from helixframe.llm.decontamination import mark_contamination
 from helixframe.llm.line_dedup import drop_repeated_lines
 from helixframe.llm.near_duplicates import near_duplicates
-from helixframe.llm.piece_encoding import decode_ids, encode_texts, read_model
+from helixframe.llm.piece_encoding import encode_texts, read_model
 from helixframe.llm.quality import fit_quality, score_quality
 from helixframe.llm.queries import QUALITY_THRESHOLD, tokenizer_file, training_labels
 from helixframe.session import job_dir
@@ -59,8 +59,8 @@ def remove_test_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Piece ids of each document, and the text that they decode to."""
     model = read_model(tokenizer_file("piece_bpe_32k.model"))
-    encoded = encode_texts(docs.select("doc_id", "lang", "source", "text"), model).drop("text")
-    return decode_ids(encoded, model, text="text").select("doc_id", "lang", "source", "ids", "text")
+    encoded = encode_texts(docs.select("doc_id", "lang", "source", "text"), model, decoded="decoded")
+    return encoded.select("doc_id", "lang", "source", "ids", F.col("decoded").alias("text"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
