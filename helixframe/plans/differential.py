@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from helixframe.operators import contrasts as ct
+from helixframe.operators import hurdle
 from helixframe.operators import normalize as norm
 from helixframe.plans import single_cell as sc
 from helixframe.plans.sql_fragments import ANNOTATION, SINGLE_CELL_BASE, with_ctes
-from helixframe.session import checkpointed
+from helixframe.session import checkpointed, job_dir
+from helixframe.sources.tables import read_text_partitions
 
 DE_BASE = (*SINGLE_CELL_BASE, ANNOTATION,
            """kept_annot AS (SELECT a.cell_id, a.celltype FROM annotated_cells a
@@ -112,3 +115,43 @@ def group_mean_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     values = norm.log_norm_counts(entries)
     return ct.group_means(values, cells, groups, ct.filter_expressed(entries, cells, groups)).select(
         "contrast_id", "gene_id", "reference_mean", "test_mean", "test_higher")
+
+
+def _hurdle_inputs(spark: SparkSession, data_dir: str):
+    """(contrasts, group means, fits) of the group-against-rest contrasts."""
+    cells = checkpointed(sc.kept_annotated_cells(spark, data_dir).select("cell_id", "celltype"))
+    contrasts = checkpointed(ct.make_contrasts(cells).filter("mode = 'group_vs_rest'"))
+    members, groups = ct.label_contrast_cells(cells, contrasts), ct.group_members(contrasts)
+    values = checkpointed(norm.log_norm_counts(sc.kept_entries(spark, data_dir)).select(
+        "cell_id", "gene_id", "umi_count", "logcounts"))
+    kept = checkpointed(ct.filter_expressed(values, cells, groups))
+    fits = hurdle.fit_hurdle(values, members, kept, ct.detection_rate(values, members, kept))
+    return contrasts, ct.group_means(values, cells, groups, kept), fits
+
+
+def hurdle_fit_per_gene(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-part model and likelihood-ratio test of the group, per contrast and expressed gene."""
+    return _hurdle_inputs(spark, data_dir)[2].drop("reference_level", "test_level")
+
+
+def hurdle_effects_fdr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold change and false discovery rate per contrast and expressed gene."""
+    contrasts, means, fits = _hurdle_inputs(spark, data_dir)
+    return hurdle.gene_effects(checkpointed(fits), means, contrasts)
+
+
+def hurdle_differential_expression(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                   max_fdr: float = 0.05) -> DataFrame:
+    """The whole job: fit and test every contrast, write all gene tables, and sum each contrast up.
+
+    The table of all genes is written below ``out_dir``, one folder per
+    contrast.  Returns tested and significant genes of each contrast, and how
+    many of these are higher on the test side.
+    """
+    path = f"{(out_dir or job_dir(spark, 'hurdle')).rstrip('/')}/genes"
+    hurdle_effects_fdr(spark, data_dir).write.partitionBy("contrast_id").parquet(path)
+    significant = F.col("fdr") <= max_fdr
+    return (read_text_partitions(spark, path, "contrast_id").groupBy("contrast_id", "reference", "test")
+            .agg(F.count("p_value").alias("tested"), F.count_if(significant).alias("significant"),
+                 F.count_if(significant & (F.col("coef") > 0)).alias("higher_in_test"),
+                 F.count_if("filled").alias("filled")))
