@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -312,41 +313,69 @@ def molecules_per_barcode(split: DataFrame, lg_nom_entries: int = 16) -> DataFra
 # Start of the Illumina TruSeq adapter, read into when a fragment is shorter
 # than the read.
 ADAPTER = "AGATCGGAAGAGC"
-MIN_ADAPTER_OVERLAP = 3
+# Shortest fragment found by the overlap of its mates, and the most positions
+# at which these may differ.
+MIN_OVERLAP = 30
+MAX_OVERLAP_DIFFERENCES = 5
+COMPLEMENT = np.arange(256, dtype=np.uint8)
+COMPLEMENT[[ord(c) for c in "ACGT"]] = [ord(c) for c in "TGCA"]
 
 
-def adapter_start(seq: F.Column, adapter: str = ADAPTER, min_overlap: int = MIN_ADAPTER_OVERLAP) -> F.Column:
-    """0-based position where adapter sequence begins in ``seq`` (its length if none).
+def base_matrix(seqs: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The reads' bases as one row of bytes each, filled up with 0, and their lengths."""
+    rows = np.array([s.encode("ascii", "replace") for s in seqs], "S")
+    return rows.view(np.uint8).reshape(len(rows), -1), seqs.str.len().to_numpy()
 
-    A full copy anywhere in the read wins; otherwise the longest adapter
-    prefix of at least ``min_overlap`` bases that ends the read.
-    """
-    length = F.length(seq)
-    full = F.instr(seq, adapter)
-    pos = F.when(full > 0, full - 1)
-    for n in range(len(adapter) - 1, min_overlap - 1, -1):
-        pos = pos.when(seq.endswith(adapter[:n]), length - n)
-    return pos.otherwise(length)
 
+def fragment_length(r1: pd.Series, r2: pd.Series, min_overlap: int, max_differences: int) -> np.ndarray:
+    """Length of the fragment that both mates cover whole, 0 where they don't show one.
 
-def trim_pairs(records: DataFrame, adapter: str = ADAPTER, min_overlap: int = MIN_ADAPTER_OVERLAP,
-               poly_g: int = POLY_G_MIN) -> DataFrame:
-    """Adapter read-through, then trailing poly-G, removed from both mates of every pair.
-
-    Returns the records with trimmed ``r1``/``r2`` structs and the bases
-    removed by each step.
+    It is the greatest length at which the start of the first mate and the
+    reverse complement of the start of the second agree.
+    """
+    (a, n), (b, m) = base_matrix(r1), base_matrix(r2)
+    b, shorter = COMPLEMENT[b], np.minimum(n, m)
+    found = np.zeros(len(a), np.int32)
+    for length in range(int(shorter.max(initial=0)), min_overlap - 1, -1):
+        rows = np.flatnonzero((shorter >= length) & (found == 0))
+        apart = (a[rows, :length] != b[rows, :length][:, ::-1]).sum(axis=1)
+        found[rows[apart <= max_differences]] = length
+    return found
+
+
+def overlap_column(r1: F.Column, r2: F.Column, min_overlap: int = MIN_OVERLAP,
+                   max_differences: int = MAX_OVERLAP_DIFFERENCES) -> F.Column:
+    """:func:`fragment_length` of two sequence columns."""
+    @F.pandas_udf("int")
+    def length(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series(fragment_length(a, b, min_overlap, max_differences))
+    return length(r1, r2)
+
+
+def trim_pairs(records: DataFrame, adapter: str = ADAPTER, poly_g: int = POLY_G_MIN) -> DataFrame:
+    """Trailing poly-G, then what was read beyond the fragment, removed from both mates of every pair.
+
+    A fragment shorter than its reads shows in mates that are each other's
+    reverse complement over its whole length; both keep that length.  Other
+    mates are cut from their first full copy of ``adapter`` on.  Returns the
+    records with trimmed ``r1``/``r2`` structs and the bases removed by each
+    step.
     """
+    ship_package(records.sparkSession)
     out = records
+    for mate in ("r1", "r2"):
+        seq, qual, removed = trim_poly_g(F.col(f"{mate}.seq"), F.col(f"{mate}.qual"), poly_g)
+        out = out.withColumn(f"{mate}_poly_g", removed).withColumn(
+            mate, F.struct(F.col(f"{mate}.header").alias("header"), seq.alias("seq"), qual.alias("qual")))
+    out = out.withColumn("fragment", overlap_column(F.col("r1.seq"), F.col("r2.seq")))
     for mate in ("r1", "r2"):
         seq, qual = F.col(f"{mate}.seq"), F.col(f"{mate}.qual")
-        keep = adapter_start(seq, adapter, min_overlap)
-        a_seq, a_qual = seq.substr(F.lit(1), keep), qual.substr(F.lit(1), keep)
+        at = F.instr(seq, adapter)
+        keep = F.when(F.col("fragment") > 0, F.col("fragment")).when(at > 0, at - 1).otherwise(F.length(seq))
         out = out.withColumn(f"{mate}_adapter", F.length(seq) - keep).withColumn(
-            mate, F.struct(F.col(f"{mate}.header").alias("header"), a_seq.alias("seq"), a_qual.alias("qual")))
-        g_seq, g_qual, removed = trim_poly_g(F.col(f"{mate}.seq"), F.col(f"{mate}.qual"), poly_g)
-        out = out.withColumn(f"{mate}_poly_g", removed).withColumn(
-            mate, F.struct(F.col(f"{mate}.header").alias("header"), g_seq.alias("seq"), g_qual.alias("qual")))
-    return out
+            mate, F.struct(F.col(f"{mate}.header").alias("header"), seq.substr(F.lit(1), keep).alias("seq"),
+                           qual.substr(F.lit(1), keep).alias("qual")))
+    return out.drop("fragment")
 
 
 def fastq_lines(mate: str) -> F.Column:

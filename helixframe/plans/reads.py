@@ -222,6 +222,27 @@ def call_cells(spark: SparkSession, data_dir: str, expected: int = 3000,
     return call(umi, expected, quantile, fraction)
 
 
+def trimmed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record with trimmed mates and ``reason``, the first filter that these fail (null if none)."""
+    trimmed = rd.trim_pairs(records(spark, data_dir))
+    return trimmed.withColumn("reason", rd.read_filter_reason(
+        F.col("r1.seq"), F.col("r1.qual"), F.col("r2.seq"), F.col("r2.qual")))
+
+
+def trimming_summary(decided: DataFrame) -> DataFrame:
+    """Per sample: pairs read and kept, bases cut by each step, and pairs dropped per reason."""
+    return decided.groupBy("sample").agg(
+        F.count("*").alias("pairs"), F.count_if(F.col("reason").isNull()).alias("kept"),
+        F.sum(F.col("r1_poly_g") + F.col("r2_poly_g")).alias("poly_g_bases"),
+        F.sum(F.col("r1_adapter") + F.col("r2_adapter")).alias("adapter_bases"),
+        *[F.count_if(F.col("reason") == r).alias(r) for r in ("too_short", "too_many_n", "low_quality", "low_complexity")])
+
+
+def trim_reads_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What trimming does to each sample's pairs, without writing them."""
+    return trimming_summary(trimmed_pairs(spark, data_dir))
+
+
 def trim_reads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole read-trimming job: adapters, poly-G tails, pair filters, trimmed FASTQ per sample.
 
@@ -233,9 +254,7 @@ def trim_reads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     dropped per filter reason.
     """
     out = out_dir or job_dir(spark, "trim_reads")
-    trimmed = rd.trim_pairs(records(spark, data_dir))
-    reason = rd.read_filter_reason(F.col("r1.seq"), F.col("r1.qual"), F.col("r2.seq"), F.col("r2.qual"))
-    decided = trimmed.withColumn("reason", reason)
+    decided = trimmed_pairs(spark, data_dir)
     kept = decided.filter(F.col("reason").isNull())
     lines = kept.select("sample", "run_file", "record", F.inline(F.array(
         F.struct(F.lit(1).alias("mate"), rd.fastq_lines("r1").alias("value")),
@@ -244,9 +263,4 @@ def trim_reads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
      .sortWithinPartitions("sample", "mate", "run_file", "record")
      .select("sample", "mate", "value")
      .write.mode("overwrite").partitionBy("sample", "mate").option("compression", "gzip").text(f"{out}/fastq"))
-    return (decided.groupBy("sample")
-            .agg(F.count("*").alias("pairs"), F.count_if(F.col("reason").isNull()).alias("kept"),
-                 F.sum(F.col("r1_adapter") + F.col("r2_adapter")).alias("adapter_bases"),
-                 F.sum(F.col("r1_poly_g") + F.col("r2_poly_g")).alias("poly_g_bases"),
-                 *[F.count_if(F.col("reason") == r).alias(r)
-                   for r in ("too_short", "too_many_n", "low_quality", "low_complexity")]))
+    return trimming_summary(decided)

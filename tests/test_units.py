@@ -203,13 +203,14 @@ def test_knee_example():
 
 
 def test_adapter_trimming(spark):
-    adapter = reads.ADAPTER
-    rows = [Row(run_file="f", record=0, r1=Row(header="@a", seq="ACGTTGCA" + adapter + "TTTT", qual="F" * 25),
-                r2=Row(header="@a", seq="TTGCAACG" + adapter[:5], qual="F" * 13)),
-            Row(run_file="f", record=1, r1=Row(header="@b", seq="ACGTTGCAAC", qual="F" * 10),
-                r2=Row(header="@b", seq="ACGTTGCAAG", qual="F" * 10))]
-    got = {r["record"]: r for r in reads.trim_pairs(spark.createDataFrame(rows)).collect()}
-    assert got[0]["r1"]["seq"] == "ACGTTGCA" and got[0]["r1_adapter"] == 17
-    assert got[0]["r2"]["seq"] == "TTGCAACG" and got[0]["r2_adapter"] == 5
-    assert got[1]["r1"]["seq"] == "ACGTTGCAAC" and got[1]["r1_adapter"] == 0
-    assert got[1]["r2"]["qual"] == "F" * 10
+    # made-up pairs: a fragment of 40 bases read into the adapter with errors, one without overlap, plain reads
+    adapter, fragment = reads.ADAPTER, "ACGTTGCAACTGATCGATTACGGCATCAAGCTTACGGAT" + "N"
+    back = fragment[::-1].translate(str.maketrans("ACGT", "TGCA"))
+    pairs = [(fragment + adapter[:7], "C" + back[1:] + adapter[:5]), ("ACGTTGCA" + adapter + "TTTT", "TTGCAACG" + adapter[:5]),
+             ("ACGTTGCAAGA", "ACGTTGCAAG" + "G" * 12), ("", "")]
+    rows = [Row(run_file="f", record=i, r1=Row(header="@a", seq=a, qual="F" * len(a)), r2=Row(header="@a", seq=b, qual="F" * len(b)))
+            for i, (a, b) in enumerate(pairs)]
+    got = reads.trim_pairs(spark.createDataFrame(rows)).orderBy("record").collect()
+    assert [(len(r["r1"]["seq"]), len(r["r2"]["seq"])) for r in got] == [(40, 40), (8, 13), (11, 9), (0, 0)]
+    assert [(r["r1_adapter"], r["r2_adapter"], r["r2_poly_g"]) for r in got] == [(7, 5, 0), (17, 0, 0), (0, 0, 13), (0, 0, 0)]
+    assert got[0]["r2"]["qual"] == "F" * 40
