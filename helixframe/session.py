@@ -112,3 +112,14 @@ def checkpointed(df):
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def rewritten(df, path: str):
+    """Write ``df`` to the new folder ``path`` and read it back.
+
+    Loops use this for the table that they change each time: a checkpoint
+    keeps the conditions that Spark has derived for its columns, and over many
+    steps these grow until planning takes longer than the work.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -84,14 +84,29 @@ def test_pca_matches_numpy(spark):
 
 
 def test_clusters_recover_two_planted_groups(spark):
-    _, ids, pts = _points(spark, n=80, dims=4, seed=11)
-    edges = em.knn_graph(pts, 8)
-    clusters = em.cluster_cells(edges, resolution=0.5, rounds=8)
-    got = {r["cell_id"]: r["cluster"] for r in clusters.collect()}
-    first = {got[i] for i in ids[:40]}
-    second = {got[i] for i in ids[40:]}
-    assert not (first & second)
-    assert em.modularity(edges, clusters) > 0.3
+    rng = np.random.default_rng(0)
+    pts = np.vstack([rng.normal(0, 1, (60, 3)), rng.normal(12, 1, (60, 3))])
+    df = spark.createDataFrame([(f"c{i:03d}", [float(x) for x in p]) for i, p in enumerate(pts)], "cell_id string, v array<double>")
+    edges = em.checkpointed(em.knn_graph(df, 15))
+    planted = df.selectExpr("cell_id", "cell_id >= 'c060' as cluster")
+    # a finer resolution may split the groups, if that makes better communities
+    assert em.modularity(edges, em.cluster_cells(edges, 0.5), 0.5) >= em.modularity(edges, planted, 0.5)
+    clusters = em.cluster_cells(edges, resolution=0.3)
+    found = {r["cell_id"]: r["cluster"] for r in clusters.collect()}
+    assert {c for c, k in found.items() if k == found["c000"]} == {f"c{i:03d}" for i in range(60)}
+    assert set(found.values()) == {0, 1}
+
+
+def test_clusters_of_cliques_and_a_bridge(spark):
+    cliques = [(f"{g}{i}", f"{g}{j}", 1.0) for g in "abcd" for i in range(6) for j in range(i)]
+    edges = spark.createDataFrame([*cliques, ("a0", "b0", 1.0), ("b1", "c1", 0.5), ("x", "a1", 0.4), ("x", "d1", 0.9)],
+                                  "src string, dst string, weight double")
+    found = {}
+    for r in em.cluster_cells(edges, resolution=1.0).collect():
+        found.setdefault(r["cluster"], set()).add(r["cell_id"])
+    assert sorted(map(sorted, found.values())) == [[f"{g}{i}" for i in range(6)] + ["x"] * (g == "d") for g in "abcd"]
+    assert len(found[0]) == 7
+    assert em.cluster_cells(edges.limit(0)).count() == 0
 
 
 def test_heavy_hitter_kmers_within_bounds(spark):
