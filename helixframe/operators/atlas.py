@@ -91,3 +91,21 @@ def wide_scores(scores: DataFrame, labels: list[str]) -> DataFrame:
     for lab in labels:
         wide = wide.withColumnRenamed(lab, f"{lab}_score")
     return wide.join(best, "cell_id", "left")
+
+
+def prune_labels(scores: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Withdraw labels that stand out less from a cell's other labels than is usual for that label.
+
+    ``delta`` is the best score less the median of the cell's scores.  A label
+    is withdrawn where ``delta`` lies more than ``deviations`` scaled median
+    deviations below the median of all cells with it.  Cells without a score
+    have neither label nor delta.
+    """
+    cells = scores.groupBy("cell_id").agg(F.max(F.when(F.col("best"), F.col("label"))).alias("label"),
+                                          (F.max("score") - F.median("score")).alias("delta"))
+    usual = cells.where("label is not null").groupBy("label").agg(F.median("delta").alias("med"))
+    apart = cells.join(usual, "label").groupBy("label").agg(
+        F.first("med").alias("med"), (1.4826 * F.median(F.abs(F.col("delta") - F.col("med")))).alias("mad"))
+    doubtful = F.col("delta") < F.col("med") - deviations * F.col("mad")
+    return cells.join(apart, "label", "left").select(
+        "cell_id", "label", "delta", F.when(~doubtful, F.col("label")).alias("pruned_label"))
