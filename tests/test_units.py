@@ -214,3 +214,12 @@ def test_adapter_trimming(spark):
     assert [(len(r["r1"]["seq"]), len(r["r2"]["seq"])) for r in got] == [(40, 40), (8, 13), (11, 9), (0, 0)]
     assert [(r["r1_adapter"], r["r2_adapter"], r["r2_poly_g"]) for r in got] == [(7, 5, 0), (17, 0, 0), (0, 0, 13), (0, 0, 0)]
     assert got[0]["r2"]["qual"] == "F" * 40
+
+
+def test_count_entries_are_cleaned_by_more_tasks_when_there_are_more(spark, monkeypatch):
+    from helixframe.sources import counts
+    monkeypatch.setattr(counts, "ROWS_PER_TASK", 50)
+    raw = spark.range(5000).selectExpr("'s' AS sample", "concat('b', id % 500) AS barcode", "concat('g', id) AS gene_id", "1L AS umi_count")
+    entries = counts.clean_counts(raw)
+    assert entries.rdd.getNumPartitions() == 100
+    assert entries.count() == 5000
