@@ -33,6 +33,26 @@ def test_exact_neighbours_match_brute_force(spark):
         assert r["distance"] == pytest.approx(d[ids.index(r["src"]), ids.index(r["dst"])])
 
 
+def test_exact_neighbours_meet_across_partitions(spark):
+    x, ids, pts = _points(spark)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        got = em.exact_neighbours(pts, 5, blocks=3).collect()
+    finally:
+        spark.conf.unset(setting)
+    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
+    assert {(r["src"], r["dst"]) for r in got} == {
+        (ids[i], o[1]) for i in range(len(ids))
+        for o in sorted((d[i, j], ids[j]) for j in range(len(ids)) if j != i)[:5]}
+
+
+def test_exact_neighbours_with_blocks_that_hold_no_point(spark):
+    points = spark.createDataFrame([("a", [0.0]), ("b", [1.0]), ("c", [3.0])], "cell_id string, v array<double>")
+    got = em.exact_neighbours(points, 1, blocks=8).collect()
+    assert {(r["src"], r["dst"], r["distance"]) for r in got} == {("a", "b", 1.0), ("b", "a", 1.0), ("c", "b", 2.0)}
+
+
 def test_fuzzy_weights_sum_to_log2_k(spark):
     _, _, pts = _points(spark)
     k = 6
