@@ -212,3 +212,21 @@ def test_layout_keeps_planted_groups_apart(spark):
     b = np.array([got[i] for i in ids[30:]])
     gap = np.linalg.norm(a.mean(0) - b.mean(0))
     assert gap > 2 * max(a.std(0).max(), b.std(0).max())
+
+
+def test_marker_mixture_reads_its_counts_once(spark):
+    from helixframe.operators import mixture
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def noted(y):
+        seen.add(1)
+        return y
+
+    rows = [(f"c{i}", f"g{i % 2}", 5.0) for i in range(10)]
+    counts = spark.createDataFrame(rows, "cell_id string, gene_name string, y double").withColumn("y", noted("y"))
+    factors = spark.createDataFrame([(r[0], 1.0) for r in rows], "cell_id string, size_factor double")
+    matrix = spark.createDataFrame([(f"g{g}", f"t{t}", t, g == t) for g in range(2) for t in range(2)],
+                                   "gene_name string, cell_type string, type_order int, is_marker boolean")
+    mixture.marker_posteriors(counts, factors, matrix, iterations=5).collect()
+    assert len(rows) <= seen.value <= 2 * len(rows)  # a checkpoint may go through its rows twice
