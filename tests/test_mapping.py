@@ -62,3 +62,12 @@ def test_reads_lie_where_a_full_search_puts_them(spark):
         assert got.get(read) == expected, read
     assert sum(r in got for r in reads) > 35
     assert map_reads(table.limit(0), tiles, tile_bases=100).count() == 0
+
+
+def test_seeds_of_few_reads_are_not_broadcast(spark, capsys):
+    tiles = spark.createDataFrame([("chr1", 0, "ACGTTGCA" * 10)], "contig string, start long, seq string")
+    reads = spark.createDataFrame([("ACGTTGCA" * 4,)], "seq string")
+    capsys.readouterr()
+    map_reads(reads, tiles, tile_bases=100).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [code" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
