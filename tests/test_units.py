@@ -223,3 +223,15 @@ def test_count_entries_are_cleaned_by_more_tasks_when_there_are_more(spark, monk
     entries = counts.clean_counts(raw)
     assert entries.rdd.getNumPartitions() == 100
     assert entries.count() == 5000
+
+
+def test_count_entries_keep_their_tasks_in_joins(spark, monkeypatch):
+    from helixframe.sources import counts
+    monkeypatch.setattr(counts, "ROWS_PER_TASK", 50)
+    raw = spark.range(100).selectExpr("'s' AS sample", "concat('b', id) AS barcode", "'g' AS gene_id", "1L AS umi_count")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "23")
+    try:
+        assert counts.clean_counts(raw).rdd.getNumPartitions() == 23
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
