@@ -235,3 +235,19 @@ def test_count_entries_keep_their_tasks_in_joins(spark, monkeypatch):
         assert counts.clean_counts(raw).rdd.getNumPartitions() == 23
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def test_cell_metrics_are_worked_out_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    columns = "cell_id string, sample string, log1p_total_counts double, log1p_n_genes_by_counts double, " \
+              "pct_counts_in_top_20_genes double, pct_counts_mt double"
+    qc = spark.range(10).selectExpr("string(id) AS cell_id", "'s' AS sample", "1D AS log1p_total_counts", "1D AS log1p_n_genes_by_counts",
+                                    "1D AS pct_counts_in_top_20_genes", "1D AS pct_counts_mt").mapInPandas(count, columns)
+    assert cell_qc.filter_cells_mad(qc).where("kept").count() == 10
+    assert seen.value == 10
