@@ -251,3 +251,12 @@ def test_cell_metrics_are_worked_out_once(spark):
                                     "1D AS pct_counts_in_top_20_genes", "1D AS pct_counts_mt").mapInPandas(count, columns)
     assert cell_qc.filter_cells_mad(qc).where("kept").count() == 10
     assert seen.value == 10
+
+
+def test_layout_does_not_outgrow_its_plan(spark):
+    from helixframe.operators.layout import layout_2d
+    edges = spark.createDataFrame([(f"c{i}", f"c{(i + 1) % 6}", 1.0) for i in range(6)], "src string, dst string, weight double")
+    start = spark.createDataFrame([(f"c{i}", float(i), float(i * i % 5)) for i in range(6)], "cell_id string, x double, y double")
+    placed = layout_2d(edges, start, epochs=4)
+    assert placed.count() == 6
+    assert placed._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10 ** 6
