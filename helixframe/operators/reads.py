@@ -40,7 +40,7 @@ def mates(records: DataFrame, *keys: str) -> DataFrame:
 
 def trim_poly_g(seq: F.Column, qual: F.Column, min_run: int = POLY_G_MIN):
     """(trimmed seq, trimmed qual, removed) for a trailing run of >= ``min_run`` G."""
-    run = F.length(F.regexp_extract(seq, "G+$", 0))
+    run = F.length(seq) - F.length(F.rtrim(seq, F.lit("G")))
     removed = F.when(run >= min_run, run).otherwise(F.lit(0))
     keep = F.length(seq) - removed
     return seq.substr(F.lit(1), keep), qual.substr(F.lit(1), keep), removed
@@ -57,9 +57,9 @@ def poly_g_trimmed(records: DataFrame, min_run: int = POLY_G_MIN) -> DataFrame:
 def _mate_checks(seq: F.Column, qual: F.Column) -> dict[str, F.Column]:
     length = F.length(seq)
     low = F.length(qual) - count_quality_at_least(qual, LOW_QUALITY)
-    same_as_previous = F.regexp_count(seq, F.lit(r"(.)(?=\1)"))
+    runs = F.length(F.regexp_replace(seq, r"(.)\1+", "$1"))
     complexity = F.when(length < 2, F.lit(0.0)).otherwise(
-        (length - 1 - same_as_previous) / (length - 1))
+        (runs - 1) / (length - 1))
     return {"too_short": length < MIN_LENGTH,
             "too_many_n": count_matching(seq, "N") > MAX_N,
             "low_quality": F.try_divide(low, length) > MAX_LOW_QUALITY_SHARE,
@@ -362,20 +362,25 @@ def trim_pairs(records: DataFrame, adapter: str = ADAPTER, poly_g: int = POLY_G_
     step.
     """
     ship_package(records.sparkSession)
+    # plain columns until the end: of a struct, Spark would copy each field's whole expression to wherever it is used
     out = records
     for mate in ("r1", "r2"):
-        seq, qual, removed = trim_poly_g(F.col(f"{mate}.seq"), F.col(f"{mate}.qual"), poly_g)
-        out = out.withColumn(f"{mate}_poly_g", removed).withColumn(
-            mate, F.struct(F.col(f"{mate}.header").alias("header"), seq.alias("seq"), qual.alias("qual")))
-    out = out.withColumn("fragment", overlap_column(F.col("r1.seq"), F.col("r2.seq")))
+        _, _, removed = trim_poly_g(F.col(f"{mate}.seq"), F.col(f"{mate}.qual"), poly_g)
+        out = out.withColumn(f"{mate}_poly_g", removed)
     for mate in ("r1", "r2"):
-        seq, qual = F.col(f"{mate}.seq"), F.col(f"{mate}.qual")
+        out = out.withColumn(f"{mate}_seq", F.col(f"{mate}.seq").substr(F.lit(1), F.length(f"{mate}.seq") - F.col(f"{mate}_poly_g")))
+    out = out.withColumn("fragment", overlap_column(F.col("r1_seq"), F.col("r2_seq")))
+    for mate in ("r1", "r2"):
+        seq = F.col(f"{mate}_seq")
         at = F.instr(seq, adapter)
         keep = F.when(F.col("fragment") > 0, F.col("fragment")).when(at > 0, at - 1).otherwise(F.length(seq))
+        out = out.withColumn(f"{mate}_keep", keep)
+    for mate in ("r1", "r2"):
+        seq, keep = F.col(f"{mate}_seq"), F.col(f"{mate}_keep")
         out = out.withColumn(f"{mate}_adapter", F.length(seq) - keep).withColumn(
             mate, F.struct(F.col(f"{mate}.header").alias("header"), seq.substr(F.lit(1), keep).alias("seq"),
-                           qual.substr(F.lit(1), keep).alias("qual")))
-    return out.drop("fragment")
+                           F.col(f"{mate}.qual").substr(F.lit(1), keep).alias("qual")))
+    return out.drop("fragment", "r1_seq", "r2_seq", "r1_keep", "r2_keep")
 
 
 def fastq_lines(mate: str) -> F.Column:

@@ -11,7 +11,7 @@ from helixframe.operators.barcodes import call_cells
 from helixframe.operators.mapping import map_reads
 from helixframe.operators.reads import correct_barcodes, mates, split_barcode_umi
 from helixframe.plans.reads import records, trimmed_pairs
-from helixframe.session import checkpointed, job_dir
+from helixframe.session import checkpointed, job_dir, rewritten
 from helixframe.sources.genes import gene_lines
 from helixframe.sources.tables import read_back, read_table
 
@@ -26,10 +26,10 @@ def genome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_genome_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best place of both trimmed mates of every kept whole-genome pair."""
-    untrimmed = read_table(spark, data_dir, "read_pairs").select(
-        "run_file", "record", (F.length("r1.seq") == BARCODE_READ).alias("barcode")).dropDuplicates(["run_file", "record"])
-    kept = trimmed_pairs(spark, data_dir).where("reason is null").join(untrimmed.where("not barcode"), ["run_file", "record"], "left_semi")
-    reads = checkpointed(mates(kept, "run_file", "record").select("run_file", "record", "mate", "seq"))
+    pairs = records(spark, data_dir).where(F.length("r1.seq") != BARCODE_READ)
+    # written before they are filtered: Spark would otherwise trim once more for the filter
+    trimmed = rewritten(trimmed_pairs(pairs).select("run_file", "record", "r1", "r2", "reason"), job_dir(spark, "trimmed_pairs"))
+    reads = mates(trimmed.where("reason is null"), "run_file", "record").select("run_file", "record", "mate", "seq")
     return reads.join(map_reads(reads, genome(spark, data_dir)), "seq", "left").select(
         "run_file", "record", "mate", "contig", "start", "end", "strand", "edits", "unique")
 

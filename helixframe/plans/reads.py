@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from helixframe.operators import reads as rd
 from helixframe.plans.sql_fragments import with_ctes
-from helixframe.session import job_dir
+from helixframe.session import job_dir, rewritten
 from helixframe.sources import fastq
 from helixframe.sources.tables import read_back, read_table
 
@@ -222,9 +222,9 @@ def call_cells(spark: SparkSession, data_dir: str, expected: int = 3000,
     return call(umi, expected, quantile, fraction)
 
 
-def trimmed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def trimmed_pairs(pairs: DataFrame) -> DataFrame:
     """Every record with trimmed mates and ``reason``, the first filter that these fail (null if none)."""
-    trimmed = rd.trim_pairs(records(spark, data_dir))
+    trimmed = rd.trim_pairs(pairs)
     return trimmed.withColumn("reason", rd.read_filter_reason(
         F.col("r1.seq"), F.col("r1.qual"), F.col("r2.seq"), F.col("r2.qual")))
 
@@ -240,7 +240,7 @@ def trimming_summary(decided: DataFrame) -> DataFrame:
 
 def trim_reads_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What trimming does to each sample's pairs, without writing them."""
-    return trimming_summary(trimmed_pairs(spark, data_dir))
+    return trimming_summary(trimmed_pairs(records(spark, data_dir)))
 
 
 def trim_reads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -254,7 +254,8 @@ def trim_reads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     dropped per filter reason.
     """
     out = out_dir or job_dir(spark, "trim_reads")
-    decided = trimmed_pairs(spark, data_dir)
+    # sorting, files and summary read the trimmed pairs: they are worked out once
+    decided = rewritten(trimmed_pairs(records(spark, data_dir)).drop("landed_at"), job_dir(spark, "trimmed_pairs"))
     kept = decided.filter(F.col("reason").isNull())
     lines = kept.select("sample", "run_file", "record", F.inline(F.array(
         F.struct(F.lit(1).alias("mate"), rd.fastq_lines("r1").alias("value")),

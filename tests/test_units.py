@@ -216,6 +216,16 @@ def test_adapter_trimming(spark):
     assert got[0]["r2"]["qual"] == "F" * 40
 
 
+def test_each_step_of_trimming_is_worked_out_once(spark, capsys):
+    mate = "struct<header: string, seq: string, qual: string>"
+    pairs = spark.createDataFrame([], f"run_file string, record long, r1 {mate}, r2 {mate}")
+    trimmed = reads.trim_pairs(pairs)
+    reason = reads.read_filter_reason(F.col("r1.seq"), F.col("r1.qual"), F.col("r2.seq"), F.col("r2.qual"))
+    capsys.readouterr()
+    trimmed.select("record", "r1", "r2", reason.alias("reason")).explain()
+    assert 0 < capsys.readouterr().out.count(f", {reads.ADAPTER})") <= 4  # whether and where, in both mates
+
+
 def test_count_entries_are_cleaned_by_more_tasks_when_there_are_more(spark, monkeypatch):
     from helixframe.sources import counts
     monkeypatch.setattr(counts, "ROWS_PER_TASK", 50)
