@@ -154,12 +154,12 @@ def map_reads(reads: DataFrame, tiles: DataFrame, tile_bases: int = 5000) -> Dat
     seeds = reads.where("seq is not null").select("seq").distinct().mapInArrow(
         _read_seeds, "seq string, strand string, code long, offset long")
     edits = F.floor(F.length("seq") / BASES_PER_EDIT)
-    # both sides unpack to far more than Spark guesses from their inputs: neither may go whole through the driver
+    # reads and genome unpack to far more than Spark guesses from their inputs: none may go whole through the driver
     hits = (seeds.join(genome.hint("merge"), "code").select("seq", "strand", "contig", (F.col("pos") - F.col("offset")).alias("diagonal"))
             .distinct().withColumn("origin", F.col("diagonal") - edits))
     begin = F.greatest("origin", F.lit(0))
     placed = hits.withColumns({"begin": begin, "tile": F.floor(begin / tile_bases) * tile_bases})
-    windows = placed.join(ext.select("contig", F.col("start").alias("tile"), "ext"), ["contig", "tile"]).select(
+    windows = placed.join(ext.select("contig", F.col("start").alias("tile"), "ext").hint("merge"), ["contig", "tile"]).select(
         "seq", "strand", "contig", "diagonal", (F.col("begin") - F.col("origin")).alias("skip"),
         F.substring("ext", (F.col("begin") - F.col("tile") + 1).cast("int"), (F.length("seq") + 2 * edits).cast("int")).alias("window"))
     places = windows.mapInArrow(_align, PLACES)

@@ -71,3 +71,11 @@ def test_seeds_of_few_reads_are_not_broadcast(spark, capsys):
     map_reads(reads, tiles, tile_bases=100).explain()
     joins = [line for line in capsys.readouterr().out.splitlines() if "Join [code" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_the_genome_is_not_broadcast(spark, capsys):
+    tiles = spark.createDataFrame([("chr1", 0, "ACGTTGCA" * 10)], "contig string, start long, seq string")
+    reads = spark.createDataFrame([("ACGTTGCA" * 4,)], "seq string")
+    capsys.readouterr()
+    map_reads(reads, tiles, tile_bases=100).explain()
+    assert "Broadcast" not in capsys.readouterr().out
