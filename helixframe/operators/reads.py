@@ -3,8 +3,9 @@
 Inputs are pair tables with one row per (run_file, record) and the mates in
 ``r1``/``r2`` structs (or flat ``r1_seq``/``r1_qual`` columns after ingest).
 Per-base work is expressed with built-in string and array functions, so it
-runs inside the JVM; per-cycle and k-mer counts explode reads into bases or
-windows and rely on partial aggregation to shrink them before the shuffle.
+runs inside the JVM; per-cycle counts explode reads into bases and rely on
+partial aggregation to shrink them before the shuffle.  k-mers are counted
+with NumPy, from pieces of reads that hold many windows each.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ LOW_QUALITY = 15
 MAX_LOW_QUALITY_SHARE = 0.40
 MIN_COMPLEXITY = 0.30
 POLY_G_MIN = 10
+#: Read pairs for each task that counts k-mers.
+KMER_RECORDS_PER_TASK = 25_000
+#: Length of the part of a k-mer that decides which task counts it.
+KMER_KEY = 9
 
 
 def mates(records: DataFrame, *keys: str) -> DataFrame:
@@ -131,42 +136,95 @@ def kmer_windows(seq: F.Column, k: int) -> F.Column:
                   ).otherwise(F.array().cast("array<string>"))
 
 
-def kmer_occurrences(records: DataFrame, k: int) -> DataFrame:
-    """``(sample, mate, kmer)`` per window of only A, C, G and T."""
-    m = mates(records, "sample")
-    return (m.select("sample", "mate", F.explode(kmer_windows(F.col("seq"), k)).alias("kmer"))
-            .filter(F.col("kmer").rlike("^[ACGT]+$")))
+def _bases(texts: pd.Series) -> tuple[str, np.ndarray]:
+    """The texts joined by line ends, and 0 to 3 for each A, C, G and T of them, 4 for other characters."""
+    text = "\n".join(texts)
+    number = np.full(256, 4, np.uint8)
+    number[np.frombuffer(b"ACGT", np.uint8)] = range(4)
+    return text, number[np.frombuffer(text.encode("ascii", "replace"), np.uint8)]
 
 
-def top_per_group(df: DataFrame, group: list[str], order: list, top: int,
-                  buckets: int = 64, bucket_key: str | None = None) -> DataFrame:
-    """Rows ranked 1..``top`` within ``group`` by ``order``, with a ``rank`` column.
+def _whole_windows(bases: np.ndarray, k: int) -> np.ndarray:
+    """Starts of the windows of ``k`` characters that are all A, C, G or T."""
+    others = np.r_[0, np.cumsum(bases == 4)]
+    return np.flatnonzero(others[k:] == others[:-k])
+
+
+def _numbered(bases: np.ndarray, k: int) -> np.ndarray:
+    """A value for every window of ``k`` bases, in alphabetical order."""
+    if k > 31:  # too long for an integer
+        return np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(bases + 1, k)).view(f"S{k}")[:, 0]
+    value = np.zeros(len(bases) - k + 1, np.int64)
+    for i in range(k):
+        value = value * 4 + bases[i:i + len(value)]
+    return value
+
+
+def _least_parts(bases: np.ndarray, k: int) -> np.ndarray:
+    """For every window of ``k`` bases the least of the mixed values of its parts of ``KMER_KEY`` bases."""
+    width = min(KMER_KEY, k)
+    least = _numbered(bases, width).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    least ^= least >> np.uint64(32)
+    covered, wanted = 1, k - width + 1
+    while covered < wanted:
+        step = min(covered, wanted - covered)
+        least = np.minimum(least[:-step], least[step:])
+        covered += step
+    return least
 
-    Two levels: first the top rows within (group, hash bucket of
-    ``bucket_key``), then the top among those candidates.  A large group is
-    thus ranked by ``buckets`` tasks, and the final window sees at most
-    ``buckets * top`` rows per group.
-    """
-    key = bucket_key or df.columns[-1]
-    salted = df.withColumn("__bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
-    first = (salted.withColumn("__r", F.row_number().over(
-        Window.partitionBy(*group, "__bucket").orderBy(*order)))
-        .filter(F.col("__r") <= top).drop("__r", "__bucket"))
-    return (first.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-            .filter(F.col("rank") <= top))
+
+def _kmer_pieces(k: int, tasks: int):
+    """Cut reads into pieces whose windows go to one task, and join those of a batch, sample and mate."""
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for (sample, mate), part in pdf.groupby(["sample", "mate"], sort=False):
+                text, bases = _bases(part["seq"])
+                if len(bases) < k:
+                    continue
+                at = _whole_windows(bases, k)
+                task = (_least_parts(bases, k)[at] % np.uint64(tasks)).astype(np.int64)
+                first = np.flatnonzero(np.r_[True, (np.diff(at) != 1) | (np.diff(task) != 0)][:len(at)])
+                last = np.r_[first[1:], len(at)][:len(first)] - 1
+                pieces = pd.Series([text[i:j] for i, j in zip(at[first].tolist(), (at[last] + k).tolist())], dtype=object)
+                found = pieces.groupby(task[first]).agg("\n".join)
+                yield pd.DataFrame({"sample": sample, "mate": mate, "task": found.index, "pieces": found.to_numpy()})
+    return cut
+
+
+def _top_windows(k: int, top: int):
+    """Count a task's windows; ``windows`` is their number for each sample and mate, given once."""
+    def count(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for (sample, mate), part in pdf.groupby(["sample", "mate"], sort=False):
+            text, bases = _bases(part["pieces"])
+            at = _whole_windows(bases, k)
+            values = _numbered(bases, k)[at]
+            kmers, occurrences = np.unique(values, return_counts=True)
+            for i, best in enumerate(np.argsort(-occurrences, kind="stable")[:top]):
+                start = at[np.argmax(values == kmers[best])]
+                out.append((sample, mate, text[start:start + k], occurrences[best], 0 if i else len(at)))
+        return pd.DataFrame(out, columns=["sample", "mate", "kmer", "occurrences", "windows"])
+    return count
 
 
 def overrepresented_kmers(records: DataFrame, k: int = 20, top: int = 10) -> DataFrame:
-    """Most frequent k-mers per sample and mate with their share of all windows."""
-    occ = kmer_occurrences(records, k)
-    counts = occ.groupBy("sample", "mate", "kmer").agg(F.count("*").alias("occurrences"))
-    totals = counts.groupBy("sample", "mate").agg(F.sum("occurrences").alias("windows"))
-    best = top_per_group(counts, ["sample", "mate"],
-                         [F.col("occurrences").desc(), F.col("kmer").asc()], top, bucket_key="kmer")
-    return (best.join(totals, ["sample", "mate"])
-            .select("sample", "mate", F.col("rank").cast("int"), "kmer",
-                    F.col("occurrences").cast("long"),
-                    (F.col("occurrences") / F.col("windows")).alias("share")))
+    """Most frequent k-mers per sample and mate with their share of all windows.
+
+    Neighbouring windows mostly share the part by which they are dealt to
+    tasks, so they travel as one piece of the read, not as a text each.
+    Equal windows meet in one task; only its ``top`` ones are compared further.
+    """
+    ship_package(records.sparkSession)
+    tasks = max(1, -(-records.count() // KMER_RECORDS_PER_TASK))
+    reads = mates(records, "sample").select("sample", "mate", "seq").where("sample is not null and seq is not null")
+    counts = (reads.mapInPandas(_kmer_pieces(k, tasks), "sample string, mate int, task long, pieces string")
+              .repartition(tasks, "task").groupBy("task")
+              .applyInPandas(_top_windows(k, top), "sample string, mate int, kmer string, occurrences long, windows long"))
+    group = Window.partitionBy("sample", "mate")
+    return (counts.withColumns({"all": F.sum("windows").over(group),
+                                "rank": F.row_number().over(group.orderBy(F.desc("occurrences"), "kmer"))})
+            .where(F.col("rank") <= top)
+            .select("sample", "mate", "rank", "kmer", "occurrences", (F.col("occurrences") / F.col("all")).alias("share")))
 
 
 # --- heavy hitters with bounded error ---------------------------------------
