@@ -3,8 +3,10 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from helixframe.operators import hurdle
 from helixframe.operators.hurdle import FITS, adjust_fdr, fit_hurdle, gene_effects
 
 
@@ -110,3 +112,16 @@ def test_effects_are_filled_and_adjusted(spark):
     assert got[("c", "e")] == (None, None, False)
     assert got[("e", "a")] == (0.5, None, False)
     assert adjust_fdr(fits.limit(0)).count() == 0
+
+
+def test_sums_of_one_class_may_come_in_parts():
+    classes = pd.DataFrame({"side": ["test", "reference"] * 2, "n_detected": [3, 3, 5, 5], "cells": [6, 5, 4, 7],
+                            "ngeneson": [-1.0, -1.0, 1.0, 1.0]})
+
+    def sums(*groups):
+        return pd.DataFrame([{"gene_id": "g", "side": side, "n_detected": count, "n": len(v), "mean": np.mean(v),
+                              "inner": np.var(v) * len(v), "low": min(v), "high": max(v)} for side, count, v in groups])
+    others = [("reference", 3, [1.0, 2.5]), ("test", 5, [2.0, 2.2]), ("reference", 5, [0.5, 3.0, 1.0])]
+    whole = hurdle._fit(("c", 0), sums(("test", 3, [1.0, 2.0, 4.0]), *others), classes)
+    parts = hurdle._fit(("c", 0), sums(("test", 3, [1.0, 2.0]), ("test", 3, [4.0]), *others), classes)
+    pd.testing.assert_frame_equal(whole, parts, rtol=1e-9)
