@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from helixframe.operators import hurdle
+from helixframe.operators.contrasts import detection_rate
 from helixframe.operators.hurdle import FITS, adjust_fdr, fit_hurdle, gene_effects
 
 
@@ -125,3 +126,15 @@ def test_sums_of_one_class_may_come_in_parts():
     whole = hurdle._fit(("c", 0), sums(("test", 3, [1.0, 2.0, 4.0]), *others), classes)
     parts = hurdle._fit(("c", 0), sums(("test", 3, [1.0, 2.0]), ("test", 3, [4.0]), *others), classes)
     pd.testing.assert_frame_equal(whole, parts, rtol=1e-9)
+
+
+def test_detected_genes_are_counted_before_the_contrasts(spark, capsys):
+    entries = spark.createDataFrame([("x", "a", 1), ("x", "b", 2), ("x", "d", 1), ("y", "a", 3), ("z", "c", 1)],
+                                    "cell_id string, gene_id string, umi_count long")
+    members = spark.createDataFrame([(c, cell) for c in ("one", "two") for cell in "xyz"], "contrast_id string, cell_id string")
+    kept = spark.createDataFrame([("one", "a"), ("one", "b"), ("two", "a"), ("two", "c")], "contrast_id string, gene_id string")
+    rates = detection_rate(entries, members, kept)
+    got = {(r["contrast_id"], r["cell_id"]): r["n_detected"] for r in rates.collect()}
+    assert got == {("one", "x"): 2, ("one", "y"): 1, ("one", "z"): 0, ("two", "x"): 1, ("two", "y"): 1, ("two", "z"): 1}
+    rates.explain()
+    assert "LeftSemi" not in capsys.readouterr().out  # entries would be repeated for each contrast first
