@@ -13,14 +13,11 @@ from helixframe.operators.markers import atlas_profile_values
 from helixframe.session import ship_package
 
 
-def _spearman_block(names: list[str], profiles: pd.DataFrame):
+def _spearman_block(pid: list[str], y: np.ndarray):
     """Correlations of a batch of cells with every profile (the profile table is reference-sized)."""
-    pid = profiles["profile_id"].tolist()
-    y = profiles[names].to_numpy(dtype=float)
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            x = np.zeros((len(pdf), len(names)))
+            x = np.zeros((len(pdf), y.shape[1]))
             for row, entries in enumerate(pdf["m"]):
                 if entries is not None:
                     for gi, v in (entries.items() if isinstance(entries, dict) else entries):
@@ -64,18 +61,18 @@ def atlas_label_scores(logcounts: DataFrame, cells: DataFrame, atlas: DataFrame,
     index = logcounts.sparkSession.createDataFrame([(n, i) for i, n in enumerate(names)],
                                                    "gene_name string, gi int")
     values = atlas_profile_values(atlas).join(index.select("gene_name"), "gene_name")
-    wide = (values.groupBy("profile_id", "label").pivot("gene_name", names).agg(F.first("v"))
-            .toPandas())
-    for n in names:
-        if n not in wide.columns:
-            wide[n] = np.nan
-    wide = wide.sort_values("profile_id").reset_index(drop=True)
-    labels = logcounts.sparkSession.createDataFrame(wide[["profile_id", "label"]])
+    found = values.where("profile_id is not null").select("profile_id", "label", "gene_name", "v").toPandas()
+    by = found.groupby(["profile_id", "label"], dropna=False)
+    matrix = np.full((by.ngroups, len(names)), np.nan)
+    matrix[by.ngroup(), found["gene_name"].map({n: i for i, n in enumerate(names)})] = found["v"]
+    profiles = by.size().reset_index()[["profile_id", "label"]]
+    labels = logcounts.sparkSession.createDataFrame(
+        list(profiles.astype(object).where(profiles.notna(), None).itertuples(index=False, name=None)), "profile_id string, label string")
     ids = name_to_id.join(index, "gene_name").select("gene_id", "gi")
     per_cell = (logcounts.join(ids, "gene_id")
                 .groupBy("cell_id").agg(F.map_from_entries(F.collect_list(F.struct("gi", "logcounts"))).alias("m")))
     vecs = cells.select("cell_id").join(per_cell, "cell_id", "left")
-    corr = vecs.mapInPandas(_spearman_block(names, wide), "cell_id string, profile_id string, r double")
+    corr = vecs.mapInPandas(_spearman_block(profiles["profile_id"].tolist(), matrix), "cell_id string, profile_id string, r double")
     scores = (corr.join(labels, "profile_id").groupBy("cell_id", "label")
               .agg(F.percentile("r", quantile).alias("score")))
     w = Window.partitionBy("cell_id").orderBy(F.col("score").desc_nulls_last(), "label")
